@@ -29,15 +29,24 @@ def round_half_up(col: Column, places: int) -> Column:
     return F.round(col, places).cast("double")
 
 
-def ratio_half_up(num: Column, den: Column, places: int, scale: float = 1, zero: float | None = 0.0) -> Column:
-    """``num / den * scale`` rounded half up to ``places``.
+def _units(col: Column) -> Column:
+    """A money or count value as an exact integer number of millionths."""
+    return (col.cast(MONEY) * F.lit(10**6)).cast("decimal(38,0)")
 
-    Both sides are turned into decimals so the division is exact to many
-    places before the final rounding. When ``den`` is not above 0 the result
-    is ``zero`` (a number, or None for null).
+
+def ratio_half_up(num: Column, den: Column, places: int, scale: int = 1, zero: float | None = 0.0) -> Column:
+    """``num / den * scale`` rounded half up (away from zero) to ``places``, as double.
+
+    Worked in exact integers: with n and d the values in millionths,
+    q = floor((2 * |n| * scale * 10**places + d) / (2 * d)), and the integer
+    division is done as (a - a % b) / b, so no intermediate rounding can move
+    a result across a half. When ``den`` is not above 0 the result is
+    ``zero`` (a number, or None for null).
     """
-    n = num.cast("decimal(38,6)") * F.lit(scale).cast("decimal(10,0)")
-    d = den.cast("decimal(38,6)")
-    value = F.round(F.try_divide(n, d), places).cast("double")
-    fallback = F.lit(zero).cast("double")
-    return F.when(den > 0, value).otherwise(fallback)
+    n, d = _units(num), _units(den)
+    a = F.abs(n) * F.lit(2 * scale * 10**places).cast("decimal(38,0)") + d
+    b = d * F.lit(2).cast("decimal(38,0)")
+    q = ((a - a % b) / b).cast("decimal(38,0)")
+    magnitude = (q / F.lit(10**places).cast("decimal(38,0)")).cast("double")
+    value = F.when(n < 0, -magnitude).otherwise(magnitude)
+    return F.when(den > 0, value).otherwise(F.lit(zero).cast("double"))

@@ -12,11 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import exact_sum, money_sum, ratio_half_up, round_half_up
 from tillroll.schema import OTHER_STATUS_LABEL, STATUS_LABELS
-
-
-def sort_columns(spec: list[str]) -> list:
-    """Sort columns from names; a leading '-' means descending."""
-    return [F.desc(c[1:]) if c.startswith("-") else F.asc(c) for c in spec]
+from tillroll.sinks.files import sort_columns
 
 
 def for_batch(tx: DataFrame, batch_id: str | None) -> DataFrame:

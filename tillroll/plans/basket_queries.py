@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import baskets, holdout
 from tillroll.operators.ledger import batch_status
-from tillroll.operators.reports import sort_columns
+from tillroll.sinks.files import sort_columns
 from tillroll.plans.feed_queries import clean_table
 from tillroll.schema import DEFAULT_MIN_CONFIDENCE, DEFAULT_MIN_PAIR_COUNT
 from tillroll.sources.tables import read_folder_ledger

@@ -76,13 +76,24 @@ def money_text(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return df.select([F.col(c).cast("decimal(38,2)").alias(c) if c in cols else F.col(c) for c in df.columns])
 
 
+def sort_columns(spec: Iterable) -> list:
+    """Sort columns from names (a leading '-' means descending) or Column objects."""
+    out = []
+    for c in spec:
+        if isinstance(c, str):
+            out.append(F.desc(c[1:]) if c.startswith("-") else F.asc(c))
+        else:
+            out.append(c)
+    return out
+
+
 def export_csv_by_batch(df: DataFrame, path: str, order: list, money: Iterable[str] = (), empty_batches: Iterable[str] = ()) -> None:
     """One CSV file per batch folder, header included, rows in ``order``.
 
     Rows are hash-partitioned by batch so each batch is written by one task
     into one file, then sorted inside the task in the published order.
     """
-    out = money_text(df, money).repartition("batch_id").sortWithinPartitions("batch_id", *order)
+    out = money_text(df, money).repartition("batch_id").sortWithinPartitions("batch_id", *sort_columns(order))
     writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
     for k, v in CSV_OPTIONS.items():
         writer = writer.option(k, v)
@@ -100,19 +111,31 @@ def export_csv_by_batch(df: DataFrame, path: str, order: list, money: Iterable[s
 
 def export_csv(df: DataFrame, path: str, order: list, money: Iterable[str] = ()) -> None:
     """One CSV file, header included, rows in ``order``. For small, bounded reports."""
-    out = money_text(df, money).repartition(1).sortWithinPartitions(*order)
+    out = money_text(df, money).repartition(1)
+    if order:
+        out = out.sortWithinPartitions(*sort_columns(order))
     writer = out.write.mode("overwrite")
     for k, v in CSV_OPTIONS.items():
         writer = writer.option(k, v)
     writer.csv(path)
 
 
+# Marker for "no value" when reading CSV back: an unquoted empty field reads
+# as this and then as null, while a quoted empty field stays ''.
+_READ_NULL_MARKER = "\u0001null\u0001"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV written by the exporters back with the given column types.
 
     A quoted empty field is '' and an unquoted empty field is null, as written.
     """
-    reader = spark.read.schema(schema).option("multiLine", "true").option("emptyValue", "")
+    reader = (
+        spark.read.schema(schema)
+        .option("multiLine", "true")
+        .option("emptyValue", "")
+        .option("nullValue", _READ_NULL_MARKER)
+    )
     for k, v in CSV_OPTIONS.items():
         reader = reader.option(k, v)
     return reader.csv(path)
