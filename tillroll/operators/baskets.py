@@ -40,10 +40,10 @@ def product_order_counts(items: DataFrame) -> DataFrame:
     return items.groupBy("batch_id", "product_id").agg(F.countDistinct("order_id").alias("orders_a"))
 
 
-def _blocked(items: DataFrame) -> DataFrame:
+def _blocked(items: DataFrame, block: int) -> DataFrame:
     """Items with the block count of their order and their own block."""
     sizes = items.groupBy(*ORDER_KEY).agg(F.count(F.lit(1)).alias("_k"))
-    blocks = F.greatest(F.lit(1), F.ceil(F.col("_k") / PAIR_BLOCK)).cast("int")
+    blocks = F.greatest(F.lit(1), F.ceil(F.col("_k") / block)).cast("int")
     sized = items.join(sizes, ORDER_KEY).withColumn("_blocks", blocks)
     return sized.withColumn("_block", F.pmod(F.xxhash64("product_id"), F.col("_blocks")).cast("int"))
 
@@ -52,13 +52,13 @@ def _all_blocks() -> Column:
     return F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
 
 
-def co_occurrences(items: DataFrame, item_cols: list[str]) -> DataFrame:
+def co_occurrences(items: DataFrame, item_cols: list[str], block: int = PAIR_BLOCK) -> DataFrame:
     """Pairs of items of one order with different product ids, in both directions.
 
     ``item_cols`` names the item columns (product_id first); the result has
     them twice, with ``product_a_`` and ``product_b_`` prefixes.
     """
-    blocked = _blocked(items)
+    blocked = _blocked(items, block)
 
     def side(prefix: str, own: str, other: str) -> DataFrame:
         renamed = [F.col(c).alias(prefix + c.removeprefix("product_")) for c in item_cols]
@@ -70,9 +70,9 @@ def co_occurrences(items: DataFrame, item_cols: list[str]) -> DataFrame:
     return pairs.where(F.col("product_a_id") != F.col("product_b_id")).drop("_left", "_right")
 
 
-def pair_counts(items: DataFrame) -> DataFrame:
+def pair_counts(items: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
     """Orders holding both of two different products, per batch, both directions."""
-    pairs = co_occurrences(items.select(*ORDER_KEY, "product_id"), ["product_id"])
+    pairs = co_occurrences(items.select(*ORDER_KEY, "product_id"), ["product_id"], block)
     return pairs.groupBy("batch_id", "product_a_id", "product_b_id").agg(F.count(F.lit(1)).alias("pair_count"))
 
 
@@ -95,6 +95,7 @@ def association_rules(
     tx: DataFrame,
     min_pair_count: int = DEFAULT_MIN_PAIR_COUNT,
     min_confidence: float = DEFAULT_MIN_CONFIDENCE,
+    block: int = PAIR_BLOCK,
 ) -> DataFrame:
     """Rules A -> B per batch with count, support and confidence, as published.
 
@@ -105,7 +106,7 @@ def association_rules(
     _check_thresholds(min_pair_count, min_confidence)
     orders_a = product_order_counts(basket_items(tx))
     named = _frequent(basket_items(tx, with_names=True), orders_a, min_pair_count)
-    pairs = co_occurrences(named, ["product_id", "product_name"])
+    pairs = co_occurrences(named, ["product_id", "product_name"], block)
     counted = pairs.groupBy("batch_id", "product_a_id", "product_a_name", "product_b_id", "product_b_name").agg(
         F.count(F.lit(1)).alias("pair_count")
     )

@@ -27,6 +27,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    p, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def list_partitions(spark: SparkSession, path: str, column: str = "batch_id") -> list[str]:
     """Values of the ``column=`` folders directly below ``path``."""
     p, fs = _hadoop_path(spark, path)
@@ -67,7 +72,16 @@ def write_batches(
             w.format(fmt).save(folder)
 
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
+# Header row, '"' quoting with doubled inner quotes, and text kept exactly:
+# Spark's writer would otherwise trim spaces at both ends of every value.
+CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def money_text(df: DataFrame, columns: Iterable[str]) -> DataFrame:

@@ -28,7 +28,7 @@ from tillroll.operators import cleaning, trends
 from tillroll.operators.accounting import record_accounting
 from tillroll.schema import CLEAN_COLUMNS, RAW_SCHEMA, TEXT_FIELDS
 from tillroll.session import output_root
-from tillroll.sinks.files import write_batches
+from tillroll.sinks.files import is_directory, write_batches
 from tillroll.sinks.warehouse import read_table
 from tillroll.sources.tables import table_path
 
@@ -94,12 +94,20 @@ def _refresh_weeks(spark: SparkSession, layout: StreamLayout, weeks: list[str])
     valid = rows.where("is_valid")
     duplicates = cleaning.losing_records(valid, best).select("file_path", "line_no", "batch_id", *TEXT_FIELDS)
     raw = rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("raw_records"))
+    # One row per touched week: which weeks have no invalid or no duplicate rows now.
+    per_week = rows.groupBy("batch_id").agg(
+        F.count_if(~F.col("is_valid")).alias("invalid"), F.count_if(F.col("is_valid")).alias("valid")
+    )
+    winners = best.groupBy("batch_id").agg(F.count(F.lit(1)).alias("won"))
+    stats = per_week.join(winners, "batch_id", "left").collect()
+    no_invalid = [r["batch_id"] for r in stats if r["invalid"] == 0]
+    no_duplicates = [r["batch_id"] for r in stats if r["valid"] - (r["won"] or 0) == 0]
     write_batches(clean.select(*CLEAN_COLUMNS), layout.transactions)
-    write_batches(invalid, layout.invalid, empty_batches=weeks)
-    write_batches(duplicates, layout.duplicates, empty_batches=weeks)
+    write_batches(invalid, layout.invalid, empty_batches=no_invalid)
+    write_batches(duplicates, layout.duplicates, empty_batches=no_duplicates)
     loaded = read_table(spark, layout.transactions).where(F.col("batch_id").isin(weeks))
-    counted_invalid = spark.read.parquet(layout.invalid).where(F.col("batch_id").isin(weeks))
-    counted_dups = spark.read.parquet(layout.duplicates).where(F.col("batch_id").isin(weeks))
+    counted_invalid = spark.read.schema(invalid.schema).parquet(layout.invalid).where(F.col("batch_id").isin(weeks))
+    counted_dups = spark.read.schema(duplicates.schema).parquet(layout.duplicates).where(F.col("batch_id").isin(weeks))
     write_batches(record_accounting(raw, loaded, counted_invalid, counted_dups), layout.accounting)
     write_batches(trends.weekly_trend(loaded), layout.trend)
 
@@ -128,6 +136,11 @@ def run_feed_stream(
     keeps running and the caller owns the returned query.
     """
     reader = spark.readStream.schema(RAW_SCHEMA)
+    if not is_directory(spark, source):
+        # A single file is named as a one-name glob ({name}); the file source
+        # takes a plain path as the base folder of its partitions.
+        folder, name = source.rstrip("/").rsplit("/", 1)
+        source = f"{folder}/{{{name}}}"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source)
