@@ -142,6 +142,12 @@ def payment_sales_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.sales_share(reports.payment_summary(tx), reports.sales_overview(tx), "payment_method")
 
 
+def weekly_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The overview line the weekly job publishes: sales_overview with the per-customer ratios."""
+    overview = reports.sales_overview(clean_table(spark, data_dir))
+    return overview.join(reports.customer_ratios(overview), "batch_id")
+
+
 def customer_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.customer_ratios(reports.sales_overview(clean_table(spark, data_dir)))
 
