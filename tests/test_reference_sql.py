@@ -16,7 +16,7 @@ MODULES = (feed_queries, basket_queries, run_queries, inbox)
 def query(name):
     for module in MODULES:
         fn = getattr(module, name, None)
-        if fn is not None:
+        if fn is not None and getattr(fn, "__module__", None) == module.__name__:
             return fn
     raise LookupError(name)
 

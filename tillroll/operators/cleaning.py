@@ -73,17 +73,23 @@ def tag_batch_id(df: DataFrame, path_col: str = "file_path") -> DataFrame:
 
     The label depends on the path only, so it is worked out once per
     distinct path and joined back: a feed has far fewer files than rows.
-    The path list is checkpointed to the shared checkpoint folder, so later
-    filters on batch_id read the small list instead of being pushed back
-    under the distinct onto every row. It is broadcast when a count shows it
-    is small; a longer list is joined by a shuffle instead.
+    Up to MAX_BROADCAST_PATHS labelled paths are fetched in one job and
+    joined as a small broadcast table. A longer list is checkpointed to the
+    shared checkpoint folder and joined by a shuffle. Either way the labels
+    are materialised, so later filters on batch_id apply to the short list
+    instead of being pushed back under the distinct onto every row.
     """
+    spark = df.sparkSession
+    paths = file_batches(df.select(path_col), path_col)
+    head = paths.limit(MAX_BROADCAST_PATHS + 1).toPandas()
+    if len(head) <= MAX_BROADCAST_PATHS:
+        schema = f"{path_col} string, batch_id string"
+        small = spark.createDataFrame(head, schema) if len(head) else spark.createDataFrame([], schema)
+        return df.join(F.broadcast(small), path_col, "left")
     from tillroll.session import checkpoint_root
 
-    checkpoint_root(df.sparkSession)
-    paths = file_batches(df.select(path_col), path_col).checkpoint()
-    small = paths.count() <= MAX_BROADCAST_PATHS
-    return df.join(F.broadcast(paths) if small else paths, path_col, "left")
+    checkpoint_root(spark)
+    return df.join(paths.checkpoint(), path_col, "left")
 
 
 def is_repeated_header() -> Column:
@@ -168,11 +174,6 @@ def completeness_score() -> Column:
     )
 
 
-def scored_valid(validated: DataFrame) -> DataFrame:
-    """Valid rows with their ``quality_score``."""
-    return validated.where("is_valid").withColumn("quality_score", completeness_score())
-
-
 def classify(validated: DataFrame) -> DataFrame:
     """Rows of a known batch with ``is_valid`` and ``quality_score`` as columns, none dropped."""
     return validated.withColumn("quality_score", completeness_score())

@@ -12,12 +12,6 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import exact_sum, money_sum, ratio_half_up, round_half_up
 from tillroll.schema import OTHER_STATUS_LABEL, STATUS_LABELS
-from tillroll.sinks.files import sort_columns
-
-
-def for_batch(tx: DataFrame, batch_id: str | None) -> DataFrame:
-    """All rows, or the rows of one batch."""
-    return tx if batch_id is None else tx.where(F.col("batch_id") == batch_id)
 
 
 def sales_overview(tx: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from tillroll.operators.accounting import record_accounting as _accounting
 from tillroll.plans.cleaned import CleanedFeed
 from tillroll.schema import TEXT_FIELDS
 from tillroll.session import output_root
-from tillroll.sinks.files import write_batches
+from tillroll.sinks.files import sort_columns, write_batches
 from tillroll.sinks.warehouse import read_table
 from tillroll.sources.tables import read_landed_files, read_order_feed
 
@@ -113,23 +113,23 @@ def sales_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.category_summary(clean_table(spark, data_dir)).orderBy(*reports.sort_columns(reports.CATEGORY_ORDER))
+    return reports.category_summary(clean_table(spark, data_dir)).orderBy(*sort_columns(reports.CATEGORY_ORDER))
 
 
 def product_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.product_summary(clean_table(spark, data_dir)).orderBy(*reports.sort_columns(reports.PRODUCT_ORDER))
+    return reports.product_summary(clean_table(spark, data_dir)).orderBy(*sort_columns(reports.PRODUCT_ORDER))
 
 
 def payment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.payment_summary(clean_table(spark, data_dir)).orderBy(*reports.sort_columns(reports.PAYMENT_ORDER))
+    return reports.payment_summary(clean_table(spark, data_dir)).orderBy(*sort_columns(reports.PAYMENT_ORDER))
 
 
 def order_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.order_status_summary(clean_table(spark, data_dir)).orderBy(*reports.sort_columns(reports.STATUS_ORDER))
+    return reports.order_status_summary(clean_table(spark, data_dir)).orderBy(*sort_columns(reports.STATUS_ORDER))
 
 
 def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.customer_summary(clean_table(spark, data_dir)).orderBy(*reports.sort_columns(reports.CUSTOMER_ORDER))
+    return reports.customer_summary(clean_table(spark, data_dir)).orderBy(*sort_columns(reports.CUSTOMER_ORDER))
 
 
 def category_sales_share(spark: SparkSession, data_dir: str) -> DataFrame:

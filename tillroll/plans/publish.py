@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.operators import baskets, holdout, reports, trends
-from tillroll.sinks.files import export_csv, export_csv_by_batch, read_csv, sort_columns
+from tillroll.plans.concurrent import run_together
+from tillroll.sinks.files import export_csv, export_csv_by_batch
 
 WEEKLY_REPORTS = ["category_summary", "product_summary", "payment_summary", "order_status_summary", "customer_summary"]
 HISTORY_REPORTS = ["weekly_trend", "historical_category_trend", "historical_totals"]
@@ -60,8 +61,13 @@ def weekly_report_frames(tx: DataFrame) -> dict[str, tuple[DataFrame, list[str],
 
 def publish_weekly_reports(tx: DataFrame, root: str) -> None:
     """Write each weekly report, one CSV folder per batch; a rerun replaces those batches."""
-    for name, (df, order, money) in weekly_report_frames(tx).items():
-        export_csv_by_batch(df, f"{root}/weekly/{name}", order[1:], money)
+    frames = weekly_report_frames(tx).items()
+    run_together(
+        [
+            (lambda name=name, df=df, order=order, money=money: export_csv_by_batch(df, f"{root}/weekly/{name}", order[1:], money))
+            for name, (df, order, money) in frames
+        ]
+    )
 
 
 def weekly_report_counts(spark: SparkSession, root: str, batches: Iterable[str] | None = None) -> DataFrame:
@@ -93,13 +99,16 @@ def publish_historical_reports(tx: DataFrame, root: str) -> dict[str, int]:
 
     They have one row per batch (or per batch and category), so each is one file.
     """
-    counts = {}
     spark = tx.sparkSession
-    for name, (df, order, money) in history_frames(tx).items():
+
+    def publish_one(name: str, df: DataFrame, order: list, money: list[str]) -> int:
         path = f"{root}/history/{name}"
         export_csv(df, path, order, money)
-        counts[name] = spark.read.option("header", "true").csv(path).count()
-    return counts
+        return spark.read.option("header", "true").csv(path).count()
+
+    frames = list(history_frames(tx).items())
+    written = run_together([(lambda n=n, f=f: publish_one(n, *f)) for n, f in frames])
+    return {name: count for (name, _), count in zip(frames, written)}
 
 
 RULE_COLUMNS = ["product_a_id", "product_a_name", "product_b_id", "product_b_name", "pair_count", "support", "confidence"]
@@ -157,7 +166,3 @@ def evaluation_for(tx: DataFrame, status: DataFrame, min_pair_count: int, min_co
 
 
 REPORT_SCHEMA = T.StructType([T.StructField("report", T.StringType()), T.StructField("row_count", T.LongType())])
-
-
-def read_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return read_csv(spark, path, schema)

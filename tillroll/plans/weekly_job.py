@@ -35,6 +35,7 @@ from tillroll.operators.accounting import finish_accounting
 from tillroll.operators.ledger import batch_status, pending_batches, pending_rows
 from tillroll.plans import publish
 from tillroll.plans.cleaned import CleanedFeed
+from tillroll.plans.concurrent import run_together
 from tillroll.schema import (
     DEFAULT_MIN_CONFIDENCE,
     DEFAULT_MIN_PAIR_COUNT,
@@ -209,15 +210,25 @@ def ingest_weekly_batches(
         (r["batch_id"], r["fate"]): r["n"]
         for r in staged.groupBy("batch_id", "fate").agg(F.count(F.lit(1)).alias("n")).collect()
     }
-    write_batches(invalid, layout.invalid, empty_batches=[b for b in batches if (b, "invalid") not in fate_counts])
-    write_batches(duplicates, layout.duplicates, empty_batches=[b for b in batches if (b, "duplicate") not in fate_counts])
+    run_together(
+        [
+            lambda: write_batches(invalid, layout.invalid, empty_batches=[b for b in batches if (b, "invalid") not in fate_counts]),
+            lambda: write_batches(
+                duplicates, layout.duplicates, empty_batches=[b for b in batches if (b, "duplicate") not in fate_counts]
+            ),
+        ]
+    )
     _stop(stop_after, "quarantined")
 
     # Raw records are counted from the input; the other three from what was written.
-    written = {}
-    for name, location in (("invalid_records", layout.invalid), ("duplicate_records", layout.duplicates)):
-        counted = spark.read.parquet(location).where(F.col("batch_id").isin(batches)).groupBy("batch_id").count()
-        written[name] = {r["batch_id"]: r["count"] for r in counted.collect()}
+    def count_written(location: str, schema) -> dict:
+        counted = spark.read.schema(schema).parquet(location).where(F.col("batch_id").isin(batches)).groupBy("batch_id").count()
+        return {r["batch_id"]: r["count"] for r in counted.collect()}
+
+    invalid_written, duplicates_written = run_together(
+        [lambda: count_written(layout.invalid, invalid.schema), lambda: count_written(layout.duplicates, duplicates.schema)]
+    )
+    written = {"invalid_records": invalid_written, "duplicate_records": duplicates_written}
     raw_by_batch = {r["batch_id"]: r["raw_records"] for r in todo}
     rows = [
         (

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -61,12 +60,3 @@ def output_root(spark: SparkSession, name: str) -> str:
     """
     parent = spark.conf.get(OUTPUT_DIR_CONF, None) or f"{checkpoint_root(spark)}/tillroll-runs"
     return f"{parent.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so the path can be used by local tools."""
-    return path[len("file:") :] if path.startswith("file:") else path
-
-
-def is_local_dir(path: str) -> bool:
-    return os.path.isdir(local_path(path))
