@@ -53,6 +53,9 @@ from tillroll.sources.tables import read_run_ledger
 
 STOP_POINTS = ("started", "staged", "quarantined", "loaded", "reported")
 
+# Most file paths put in the scan's IN filter; a longer list is a broadcast semi-join.
+MAX_FILTER_PATHS = 10_000
+
 
 class JobStopped(RuntimeError):
     """Raised when a run is asked to stop at one of its steps."""
@@ -115,6 +118,11 @@ def _append_events(spark: SparkSession, layout: Layout, rows: list[tuple]) -> No
         spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(layout.ledger)
 
 
+def _step(spark: SparkSession, name: str) -> None:
+    """Name the Spark jobs of the next step, as monitoring shows them."""
+    spark.sparkContext.setJobDescription(f"weekly job: {name}")
+
+
 def _stop(stop_after: str | None, point: str) -> None:
     if stop_after == point:
         raise JobStopped(point)
@@ -142,7 +150,7 @@ def stage_classified(feed: CleanedFeed, location: str) -> DataFrame:
     staged = fated.select(
         "file_path", "line_no", "batch_id", *TEXT_FIELDS, fate.alias("fate"), reasons.alias("reject_reasons")
     )
-    staged.write.mode("overwrite").partitionBy("batch_id", "fate").parquet(location)
+    staged.hint("rebalance", "batch_id").write.mode("overwrite").partitionBy("batch_id", "fate").parquet(location)
     spark = classified.sparkSession
     return spark.read.schema(staged.schema).parquet(location)
 
@@ -170,9 +178,27 @@ def ingest_weekly_batches(
     table = table or f"tillroll_tx_{uuid.uuid5(uuid.NAMESPACE_URL, layout.root).hex[:12]}"
     under = _under(path)
     records = feed.where(under) if under is not None else feed
+    _step(spark, "find pending batches")
     events = read_run_ledger(spark, layout.ledger)
     status = batch_status(events)
-    scan = CleanedFeed(records)
+    # Which weeks the feed holds follows from its file paths alone; only the
+    # files of weeks still to do are read row by row.
+    labels, small = cleaning.path_labels(records)
+    # One row per weekly batch id of the feed: a short list.
+    feed_weeks = [r["batch_id"] for r in labels.where(F.col("batch_id").isNotNull()).select("batch_id").distinct().collect()]
+    finished = {r["batch_id"] for r in status.where(F.col("status") == SUCCESS).select("batch_id").collect()}
+    open_weeks = [b for b in feed_weeks if b not in finished]
+    open_paths = labels.where(F.col("batch_id").isin(open_weeks)).select("file_path")
+    if small:
+        wanted = [r[0] for r in open_paths.collect()]
+        if len(wanted) <= MAX_FILTER_PATHS:
+            # A short path list becomes an IN filter that the Parquet scan uses to skip row groups.
+            records = records.where(F.col("file_path").isin(wanted))
+        else:
+            records = records.join(F.broadcast(open_paths), "file_path", "left_semi")
+    else:
+        records = records.join(open_paths, "file_path", "left_semi")
+    scan = CleanedFeed(cleaning.join_labels(records, labels, small), tagged=True)
     raw = scan.kept.where(F.col("batch_id").isNotNull()).groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("raw_records"),
         F.regexp_replace(F.min("file_path"), "/[^/]*$", "").alias("input_path"),
@@ -197,11 +223,13 @@ def ingest_weekly_batches(
     )
     _stop(stop_after, "started")
 
+    _step(spark, "classify and stage records")
     chosen = pending.where(F.col("batch_id").isin(batches))
     work = CleanedFeed(pending_rows(scan.records, chosen), tagged=True, spread=False)
     staged = stage_classified(work, layout.stage(run_id))
     _stop(stop_after, "staged")
 
+    _step(spark, "write quarantines")
     invalid = staged.where(F.col("fate") == "invalid").select(
         "file_path", "line_no", "batch_id", *TEXT_FIELDS, "reject_reasons"
     )
@@ -244,6 +272,7 @@ def ingest_weekly_batches(
     accounting = {r["batch_id"]: r for r in finish_accounting(spark.createDataFrame(rows, counts_schema)).collect()}
     passing = [b for b in batches if accounting[b]["passed"]]
 
+    _step(spark, "load table partitions")
     clean_rows = cleaning.cast_clean_records(staged.where((F.col("fate") == "clean") & F.col("batch_id").isin(passing)))
     if passing:
         load_partitions(spark, clean_rows, table, layout.transactions)
@@ -253,9 +282,11 @@ def ingest_weekly_batches(
         loaded = {}
     _stop(stop_after, "loaded")
 
+    _step(spark, "publish reports")
     rule_counts = _publish_reports(spark, layout, passing, status, min_pair_count, min_confidence)
     _stop(stop_after, "reported")
 
+    _step(spark, "record run results")
     successes_before = status.where(F.col("status") == SUCCESS).count()
     finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     final_events, summary = [], []
@@ -286,6 +317,7 @@ def ingest_weekly_batches(
              a["difference"] == 0, state, rules, mode)
         )
     _append_events(spark, layout, final_events)
+    spark.sparkContext.setJobDescription(None)
     return spark.createDataFrame(summary, SUMMARY_SCHEMA)
 
 
