@@ -56,3 +56,20 @@ def test_single_item_orders_give_typed_empty_rules(spark):
     assert [f.name for f in rules.schema.fields] == [
         "batch_id", "product_a_id", "product_a_name", "product_b_id", "product_b_name", "pair_count", "support", "confidence"
     ]
+
+
+def test_holdout_instances_split_popular_products(spark):
+    from tillroll.operators import holdout
+
+    # Made-up weeks: W2 is evaluated against W1's rules P1->P2 and P1->P3.
+    items = spark.createDataFrame(
+        [("W2", f"O{i}", "P1") for i in range(50)] + [("W2", f"O{i}", "P2") for i in range(0, 50, 5)] + [("W2", "X", "P3")],
+        "batch_id string, order_id string, product_id string",
+    )
+    rules = spark.createDataFrame([("W1", "P1", "P2"), ("W1", "P1", "P3")], "batch_id string, product_a_id string, product_b_id string")
+    priors = spark.createDataFrame([("W2", "W1")], "eval_batch string, train_batch string")
+    for block in (1000, 7, 1):
+        got = holdout.holdout_instances(priors, rules, items, block=block)
+        assert got.count() == 100
+        assert got.where("is_hit").count() == 10
+        assert got.select("product_b_id", "order_id").distinct().count() == 100
