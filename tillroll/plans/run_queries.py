@@ -6,6 +6,8 @@ Queries that write take their output folder from the session (see
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,8 +69,7 @@ def load_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     layout = Layout(output_root(spark, "load-partitions"))
     clean = clean_table(spark, data_dir)
-    table = "tillroll_loaded_transactions"
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    table = f"tillroll_loaded_{uuid.uuid4().hex[:12]}"
     _load(spark, clean, table, layout.transactions)
     _load(spark, clean, table, layout.transactions)
     return spark.table(table).groupBy("batch_id").agg(F.count(F.lit(1)).alias("record_count"))
