@@ -135,3 +135,17 @@ def order_status_labels(status_summary: DataFrame) -> DataFrame:
     return status_summary.select(
         "batch_id", "order_status", "status_count", status_label(F.col("order_status")).alias("audit_note")
     )
+
+
+# Statuses counted as a product coming back, as exact text.
+RETURN_STATUSES = ["Returned", "Cancelled"]
+
+
+def product_return_rate(tx: DataFrame) -> DataFrame:
+    """Per batch and product: order lines, lines returned or cancelled, and their share in percent."""
+    agg = tx.groupBy("batch_id", "product_id").agg(
+        F.count(F.lit(1)).alias("order_lines"),
+        F.count_if(F.col("order_status").isin(RETURN_STATUSES)).alias("returned_lines"),
+    )
+    pct = ratio_half_up(F.col("returned_lines"), F.col("order_lines"), 2, scale=100)
+    return agg.select("batch_id", "product_id", "order_lines", "returned_lines", pct.alias("return_rate_pct"))

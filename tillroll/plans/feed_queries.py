@@ -148,6 +148,11 @@ def weekly_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return overview.join(reports.customer_ratios(overview), "batch_id")
 
 
+def product_return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each product's order lines per week that ended returned or cancelled."""
+    return reports.product_return_rate(clean_table(spark, data_dir))
+
+
 def customer_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.customer_ratios(reports.sales_overview(clean_table(spark, data_dir)))
 
