@@ -66,6 +66,26 @@ class CleanedFeed:
         losers = cleaning.losing_records(self.scored, self.best)
         return losers.select("file_path", "line_no", "batch_id", *TEXT_FIELDS)
 
+    @cached_property
+    def fated(self) -> DataFrame:
+        """Every row of a known batch with its ``fate``: clean, invalid or duplicate.
+
+        The fate comes from the skew-safe winner window and an outer join on
+        the unique record id, so all three outputs follow from one pass.
+        """
+        winners = self.best.select(*cleaning.RECORD_ID, F.lit(True).alias("_won"))
+        fate = F.when(~F.col("is_valid"), "invalid").when(F.col("_won"), "clean").otherwise("duplicate")
+        joined = self.classified.join(winners, cleaning.RECORD_ID, "left")
+        return joined.withColumn("fate", fate).drop("_won")
+
+    def fate_counts(self) -> DataFrame:
+        """Clean, invalid and duplicate rows per batch, from one classification."""
+        return self.fated.groupBy("batch_id").agg(
+            F.count_if(F.col("fate") == "clean").alias("clean_records"),
+            F.count_if(F.col("fate") == "invalid").alias("invalid_records"),
+            F.count_if(F.col("fate") == "duplicate").alias("duplicate_records"),
+        )
+
     @cached_property
     def winners(self) -> DataFrame:
         return cleaning.keep_best_record(self.scored)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import audit, cleaning, reports, trends
 from tillroll.operators.accounting import invalid_reason_counts as _reason_counts
-from tillroll.operators.accounting import record_accounting as _accounting
+from tillroll.operators.accounting import accounting_from_counts
 from tillroll.plans.cleaned import CleanedFeed
 from tillroll.schema import TEXT_FIELDS
 from tillroll.session import output_root
@@ -90,8 +90,9 @@ def quarantine_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def record_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """raw = clean + invalid + duplicate per batch; raw is counted from the feed itself."""
     feed = cleaned_feed(spark, data_dir)
-    return _accounting(feed.raw_counts(), feed.clean, feed.invalid, feed.duplicates)
+    return accounting_from_counts(feed.raw_counts(), feed.fate_counts())
 
 
 def invalid_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -142,17 +142,10 @@ def stage_classified(feed: CleanedFeed, location: str) -> DataFrame:
     unique record id; staging it means the quarantines, the table and the
     counts all read the same classified rows.
     """
-    classified = feed.classified
-    winners = feed.best.select(*cleaning.RECORD_ID, F.lit(True).alias("_won"))
-    fated = classified.join(winners, cleaning.RECORD_ID, "left")
-    fate = F.when(~F.col("is_valid"), "invalid").when(F.col("_won"), "clean").otherwise("duplicate")
     reasons = F.when(~F.col("is_valid"), cleaning.reject_reasons())
-    staged = fated.select(
-        "file_path", "line_no", "batch_id", *TEXT_FIELDS, fate.alias("fate"), reasons.alias("reject_reasons")
-    )
+    staged = feed.fated.select("file_path", "line_no", "batch_id", *TEXT_FIELDS, "fate", reasons.alias("reject_reasons"))
     staged.hint("rebalance", "batch_id").write.mode("overwrite").partitionBy("batch_id", "fate").parquet(location)
-    spark = classified.sparkSession
-    return spark.read.schema(staged.schema).parquet(location)
+    return feed.fated.sparkSession.read.schema(staged.schema).parquet(location)
 
 
 def ingest_weekly_batches(
