@@ -179,8 +179,8 @@ def ingest_weekly_batches(
     labels, small = cleaning.path_labels(records)
     # One row per weekly batch id of the feed: a short list.
     feed_weeks = [r["batch_id"] for r in labels.where(F.col("batch_id").isNotNull()).select("batch_id").distinct().collect()]
-    finished = {r["batch_id"] for r in status.where(F.col("status") == SUCCESS).select("batch_id").collect()}
-    open_weeks = [b for b in feed_weeks if b not in finished]
+    succeeded = {r["batch_id"] for r in status.where(F.col("status") == SUCCESS).select("batch_id").collect()}
+    open_weeks = [b for b in feed_weeks if b not in succeeded]
     open_paths = labels.where(F.col("batch_id").isin(open_weeks)).select("file_path")
     if small:
         wanted = [r[0] for r in open_paths.collect()]
