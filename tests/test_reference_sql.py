@@ -30,3 +30,13 @@ def test_matches_reference_sql(spark, data_root, scale, name):
     got = query(name)(spark, folder).toPandas()
     expected = duckdb_result(reference_sql(name), folder)
     assert diff(got, expected) == ""
+
+
+def test_rules_with_higher_thresholds_match_sql(spark, data_root):
+    # Products held by fewer orders than min_pair_count are pruned before pairing.
+    folder = os.path.join(data_root, "sf0.001")
+    got = basket_queries.association_rules(spark, folder, min_pair_count=2, min_confidence=0.2).toPandas()
+    sql = reference_sql("association_rules").replace(
+        "WHERE pair_count >= 1 AND pair_count / o.orders_a >= 0.10", "WHERE pair_count >= 2 AND pair_count / o.orders_a >= 0.2"
+    )
+    assert diff(got, duckdb_result(sql, folder)) == ""
