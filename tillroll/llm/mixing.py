@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.shared import word_count
 
 #: Documents of one source that share a range of keys, about.
-RANGE_ROWS = 20_000
+RANGE_ROWS = 4_000
 _SEED = 20_011
 
 
