@@ -132,7 +132,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, shard_rows: int = SHAR
     stored = vectors.select("*", home.alias("shard"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<long>")).alias("block"))
 
     def searched(asked: DataFrame) -> DataFrame:
-        return stored.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block")).applyInPandas(shard_search(k, leaf_rows), _FOUND)
+        fresh = stored.select([F.col(c).alias(c) for c in stored.columns])  # or it would be taken for the queries' own table
+        return fresh.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block")).applyInPandas(shard_search(k, leaf_rows), _FOUND)
 
     anything = F.lit(-float("inf"))
     found = searched(queries.select("*", home.alias("shard"), block, anything.alias("bound")))
