@@ -25,7 +25,6 @@ whose address pyarrow can open.
 from __future__ import annotations
 
 import os
-import re
 import uuid
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -38,9 +37,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Words that a worker remembers before it starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 1_000_000
 NO_ID = np.iinfo(np.int64).min
-_SEPARATORS = re.compile("[\x1c-\x1f]")
 _PART = "folder string, first_doc long, documents long, tokens long"
 _READ = "doc_id long, start long, token_ids binary"
 #: Bytes of ids that a read hands on at a time.
@@ -51,33 +49,31 @@ class WordTokens(dict):
     """Raw ids of words, encoded by the library when first met.
 
     For tokenizers that drop white space and never look across it. A full
-    stop or comma after a letter is always a token of its own there, and case
-    is ignored, so a word is looked up without them.
+    stop or comma after a letter is always a token of its own there, so such a
+    word is looked up without it, and case is ignored.
     """
 
     def __init__(self, path: str, width: str):
         super().__init__()
         self.tokenizer, self.width = Tokenizer.from_file(path), width
 
-    def __missing__(self, word: str) -> bytes:
+    def __missing__(self, word: bytes) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        if word[-1] in ".," and word[-2:-1].isalpha():
-            found = self[word[:-1]] + self[word[-1]]
-        elif word.isascii() and word.isalpha() and not word.islower():
-            found = self[word.lower()]
+        if word[-1:] in (b".", b",") and word[-2:-1].isalpha():
+            found = self[word[:-1]] + self[word[-1:]]
         else:
-            found = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.width).tobytes()
+            found = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, self.width).tobytes()
         if len(word) <= 64:
             self[word] = found
         return found
 
-
-    def encode(self, text: str | None) -> bytes:
-        """Raw ids of a whole text; none for null."""
-        text = text or ""
-        # Python's split also cuts at these four characters, which aren't white space to the tokenizer
-        return b"".join(map(self.__getitem__, [text] if _SEPARATORS.search(text) else text.split()))
+    def encode(self, text: bytes | None) -> bytes:
+        """Raw ids of a whole UTF-8 text; none for null."""
+        text = text or b""
+        if b"<|" not in text:  # else a special token might appear
+            text = text.lower()
+        return b"".join(map(self.__getitem__, text.split()))  # of bytes: A-Z, and ASCII white space
 
 
 @lru_cache(maxsize=2)
@@ -106,7 +102,7 @@ def part_writer(folder: str, tokenizer_path: str, end_id: int, width: str) -> Ca
                 store.create_dir(f"{root}/{own}", recursive=True)
                 tokens = store.open_output_stream(f"{root}/{own}/tokens")
             sizes = np.empty(batch.num_rows, np.int64)
-            for k, text in enumerate(batch["text"]):
+            for k, text in enumerate(batch["text"].cast(pa.binary())):
                 ids = words.encode(text.as_py()) + end
                 tokens.write(ids)
                 sizes[k] = len(ids) // int(width[-1])
