@@ -162,8 +162,10 @@ class PieceModel:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of a list of ids; a byte that is not part of valid UTF-8 becomes a replacement mark."""
-        joined = b"".join(map(self.surfaces.__getitem__, ids.tolist()))
-        if len(ids) and self.texts[ids[0]].startswith(SPACE):
+        listed = ids.tolist()
+        joined = b"".join(map(self.surfaces.__getitem__, listed))
+        first = next((i for i in listed if self.surfaces[i]), 0)
+        if self.texts[first].startswith(SPACE):
             joined = joined[1:]
         return joined.decode("utf-8", "one_mark_per_byte")
 
