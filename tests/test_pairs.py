@@ -68,8 +68,8 @@ def test_holdout_instances_split_popular_products(spark):
     )
     rules = spark.createDataFrame([("W1", "P1", "P2"), ("W1", "P1", "P3")], "batch_id string, product_a_id string, product_b_id string")
     priors = spark.createDataFrame([("W2", "W1")], "eval_batch string, train_batch string")
-    for block in (1000, 7, 1):
-        got = holdout.holdout_instances(priors, rules, items, block=block)
+    for buckets in (1, 7, 100):
+        got = holdout.holdout_instances(priors, rules, items, buckets=buckets)
         assert got.count() == 100
         assert got.where("is_hit").count() == 10
         assert got.select("product_b_id", "order_id").distinct().count() == 100

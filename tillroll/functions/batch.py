@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 # A path part that looks like it names a week.
 WEEK_HINT = r"[0-9]{4}[-_]?[wW]"
-# The full shape such a part must have: year, optional separator, W, week, optional extension.
-WEEK_PART = r"[0-9]{4}[-_]?[wW][0-9]{1,2}(?:\.[a-zA-Z0-9]+)?"
-
-# A whole part of the path that has the full week shape; groups: year, week.
-_GOOD_PART = r"(?:^|/)([0-9]{4})[-_]?[wW]([0-9]{1,2})(?:\.[a-zA-Z0-9]+)?(?=/|\z)"
-# A part that contains the week hint but does not have the full shape.
-_BAD_PART = rf"(?:^|/)(?!{WEEK_PART}(?:/|\z))[^/]*{WEEK_HINT}"
+# A part without such a hint, and what may follow the week in a part that has one.
+_PLAIN = rf"(?![^/]*{WEEK_HINT})[^/]*+"
+_END = r"(?:\.[a-zA-Z0-9]+)?(?=/|\z)"
+# The whole path: plain parts, one that names a week (groups: year, week without
+# its leading zero), then plain parts and parts that name the same week again.
+_PATH = (
+    rf"\A(?:{_PLAIN}/)*+([0-9]{{4}})[-_]?[wW](?=[0-9]{{1,2}}(?![0-9]))0?([0-9]{{1,2}}){_END}"
+    rf"(?:/(?:{_PLAIN}|\1[-_]?[wW](?=[0-9]{{1,2}}(?![0-9]))0?\2{_END})(?=/|\z))*+\z"
+)
 
 
 def batch_id_from_path(path: Column) -> Column:
@@ -24,8 +26,5 @@ def batch_id_from_path(path: Column) -> Column:
     week: the same year and the same week number, so 2025_w7 and 2025-W07
     agree. Plain regular expressions keep this inside generated code.
     """
-    years = F.regexp_extract_all(path, F.lit(_GOOD_PART), 1)
-    weeks = F.regexp_extract_all(path, F.lit(_GOOD_PART), 2).cast("array<int>")
-    single = (F.size(years) > 0) & (F.size(F.array_distinct(years)) == 1) & (F.size(F.array_distinct(weeks)) == 1)
-    label = F.concat(F.get(years, 0), F.lit("-W"), F.lpad(F.get(weeks, 0).cast("string"), 2, "0"))
-    return F.when(~path.rlike(_BAD_PART) & single, label)
+    year, week = (F.regexp_extract(path, _PATH, group) for group in (1, 2))
+    return F.when(year != "", F.concat(year, F.lit("-W"), F.lpad(week, 2, "0")))

@@ -10,28 +10,39 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONEY = "decimal(38,6)"
+# Amounts below 10^22 are summed exactly, 10^16 of them at least; larger ones as doubles.
+AMOUNT = "decimal(28,6)"
+# Numbers that a ratio is worked out from in exact integers.
+EXACT = "decimal(24,6)"
 
 
 def money_sum(col: Column | str, places: int = 2) -> Column:
     """Sum of a double money column, exact, rounded half up to ``places``, as double."""
-    return round_half_up(F.sum(F.col(col).cast(MONEY) if isinstance(col, str) else col.cast(MONEY)), places)
+    return round_half_up(exact_sum(col), places)
 
 
 def exact_sum(col: Column | str) -> Column:
-    """Unrounded exact sum of a double money column, as decimal(38,6)."""
+    """Unrounded sum of a double money column: the exact part, and that of amounts too large for it (else null)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.sum(c.cast(MONEY))
+    fits = c.try_cast(AMOUNT)
+    return F.struct(F.sum(fits).alias("exact"), F.sum(F.when(fits.isNull(), c)).alias("large"))
 
 
-def round_half_up(col: Column, places: int) -> Column:
-    """Round a decimal half up and return a double."""
-    return F.round(col, places).cast("double")
+def round_half_up(total: Column, places: int) -> Column:
+    """An exact_sum rounded half up, as a double."""
+    exact = F.round(total["exact"], places).cast("double")
+    return F.when(total["large"].isNull(), exact).otherwise(total["large"] + F.coalesce(exact, F.lit(0.0)))
+
+
+def average_half_up(total: Column, count: Column, places: int) -> Column:
+    """An exact_sum divided by a count, rounded half up, as a double; 0 for no count."""
+    large = F.when(count > 0, (total["large"] + F.coalesce(total["exact"].cast("double"), F.lit(0.0))) / count).otherwise(0.0)
+    return F.when(total["large"].isNull(), ratio_half_up(total["exact"], count, places)).otherwise(large)
 
 
 def _units(col: Column) -> Column:
-    """A money or count value as an exact integer number of millionths."""
-    return (col.cast(MONEY) * F.lit(10**6)).cast("decimal(38,0)")
+    """A money or count value as an exact integer number of millionths; null if it is too large for that."""
+    return (col.try_cast(EXACT) * F.lit(10**6)).cast("decimal(38,0)")
 
 
 def ratio_half_up(num: Column, den: Column, places: int, scale: int = 1, zero: float | None = 0.0) -> Column:
@@ -48,5 +59,6 @@ def ratio_half_up(num: Column, den: Column, places: int, scale: int = 1, zero: f
     b = d * F.lit(2).cast("decimal(38,0)")
     q = ((a - a % b) / b).cast("decimal(38,0)")
     magnitude = (q / F.lit(10**places).cast("decimal(38,0)")).cast("double")
-    value = F.when(n < 0, -magnitude).otherwise(magnitude)
+    rough = F.round(F.when(den > 0, num.cast("double") / den.cast("double") * scale), places)  # of numbers beyond 10^18
+    value = F.coalesce(F.when(n < 0, -magnitude).otherwise(magnitude), rough)
     return F.when(den > 0, value).otherwise(F.lit(zero).cast("double"))

@@ -36,8 +36,8 @@ def basket_items(tx: DataFrame, with_names: bool = False) -> DataFrame:
 
 
 def product_order_counts(items: DataFrame) -> DataFrame:
-    """``orders_a``: distinct orders holding each product of each batch, whatever its names."""
-    return items.groupBy("batch_id", "product_id").agg(F.countDistinct("order_id").alias("orders_a"))
+    """``orders_a``: orders holding each product of each batch; items are distinct and without names."""
+    return items.groupBy("batch_id", "product_id").agg(F.count(F.lit(1)).alias("orders_a"))
 
 
 def _blocked(items: DataFrame, block: int) -> DataFrame:
@@ -53,7 +53,7 @@ def _all_blocks() -> Column:
 
 
 def co_occurrences(items: DataFrame, item_cols: list[str], block: int = PAIR_BLOCK) -> DataFrame:
-    """Pairs of items of one order with different product ids, in both directions.
+    """Pairs of items of one order with different product ids, each once: a before b.
 
     ``item_cols`` names the item columns (product_id first); the result has
     them twice, with ``product_a_`` and ``product_b_`` prefixes.
@@ -67,13 +67,24 @@ def co_occurrences(items: DataFrame, item_cols: list[str], block: int = PAIR_BLO
     left = side("product_a_", "_left", "_right")
     right = side("product_b_", "_right", "_left")
     pairs = left.join(right, [*ORDER_KEY, "_left", "_right"])
-    return pairs.where(F.col("product_a_id") != F.col("product_b_id")).drop("_left", "_right")
+    return pairs.where(F.col("product_a_id") < F.col("product_b_id")).drop("_left", "_right")
+
+
+def both_ways(counted: DataFrame, item_cols: list[str]) -> DataFrame:
+    """Pair counts of a before b, and the same as b before a."""
+    names = [c.removeprefix("product_") for c in item_cols]
+
+    def named(first: str, second: str) -> Column:
+        return F.struct(*[F.col(f"product_{x}_{n}").alias(f"product_{y}_{n}") for x, y in ((first, "a"), (second, "b")) for n in names])
+
+    return counted.select("batch_id", "pair_count", F.explode(F.array(named("a", "b"), named("b", "a"))).alias("_pair")).select("batch_id", "_pair.*", "pair_count")
 
 
 def pair_counts(items: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
     """Orders holding both of two different products, per batch, both directions."""
     pairs = co_occurrences(items.select(*ORDER_KEY, "product_id"), ["product_id"], block)
-    return pairs.groupBy("batch_id", "product_a_id", "product_b_id").agg(F.count(F.lit(1)).alias("pair_count"))
+    counted = pairs.groupBy("batch_id", "product_a_id", "product_b_id").agg(F.count(F.lit(1)).alias("pair_count"))
+    return both_ways(counted, ["product_id"])
 
 
 def _check_thresholds(min_pair_count: int, min_confidence: float) -> None:
@@ -110,6 +121,7 @@ def association_rules(
     counted = pairs.groupBy("batch_id", "product_a_id", "product_a_name", "product_b_id", "product_b_name").agg(
         F.count(F.lit(1)).alias("pair_count")
     )
+    counted = both_ways(counted, ["product_id", "product_name"])
     with_a = counted.join(orders_a.withColumnRenamed("product_id", "product_a_id"), ["batch_id", "product_a_id"])
     # One row per batch: bounded by the number of weekly ids.
     totals = F.broadcast(basket_totals(tx).select("batch_id", "total_orders"))

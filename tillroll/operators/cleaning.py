@@ -59,45 +59,14 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     return df.repartition(cores, *RECORD_ID)
 
 
-# Largest number of distinct file paths whose batch ids are broadcast to
-# every task; about 100 bytes each, so at most ~20 MB.
-MAX_BROADCAST_PATHS = 200_000
-
-
 def file_batches(paths: DataFrame, path_col: str = "file_path") -> DataFrame:
     """One row per distinct path with its batch id."""
     return paths.select(path_col).distinct().select(path_col, batch_id_from_path(F.col(path_col)).alias("batch_id"))
 
 
-def path_labels(df: DataFrame, path_col: str = "file_path") -> tuple[DataFrame, bool]:
-    """Each distinct path of ``df`` with its batch id, materialised, and whether the list is short.
-
-    A feed has far fewer files than rows, so the label is worked out once per
-    path. Up to MAX_BROADCAST_PATHS labelled paths are fetched in one job and
-    come back as a small local table; a longer list is checkpointed to the
-    shared checkpoint folder. Either way later filters on batch_id read the
-    short list instead of being pushed back under the distinct onto every row.
-    """
-    spark = df.sparkSession
-    paths = file_batches(df.select(path_col), path_col)
-    head = paths.limit(MAX_BROADCAST_PATHS + 1).toPandas()
-    if len(head) <= MAX_BROADCAST_PATHS:
-        schema = f"{path_col} string, batch_id string"
-        small = spark.createDataFrame(head, schema) if len(head) else spark.createDataFrame([], schema)
-        return small, True
-    checkpoint_root(spark)
-    return paths.checkpoint(), False
-
-
-def join_labels(df: DataFrame, labels: DataFrame, small: bool, path_col: str = "file_path") -> DataFrame:
-    """Add ``batch_id`` to records from a path label table; a short list is broadcast."""
-    return df.join(F.broadcast(labels) if small else labels, path_col, "left")
-
-
 def tag_batch_id(df: DataFrame, path_col: str = "file_path") -> DataFrame:
     """Add ``batch_id``, the week named by the record's path (null when it names none)."""
-    labels, small = path_labels(df, path_col)
-    return join_labels(df, labels, small, path_col)
+    return df.withColumn("batch_id", batch_id_from_path(F.col(path_col)))
 
 
 def is_repeated_header() -> Column:

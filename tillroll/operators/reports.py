@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.numbers import exact_sum, money_sum, ratio_half_up, round_half_up
+from tillroll.functions.numbers import average_half_up, exact_sum, money_sum, ratio_half_up, round_half_up
 from tillroll.schema import OTHER_STATUS_LABEL, STATUS_LABELS
 
 
@@ -33,7 +33,7 @@ def sales_overview(tx: DataFrame) -> DataFrame:
         "distinct_orders",
         "distinct_customers",
         "distinct_products",
-        ratio_half_up(F.col("_sum"), F.col("distinct_orders"), 2).alias("avg_order_value"),
+        average_half_up(F.col("_sum"), F.col("distinct_orders"), 2).alias("avg_order_value"),
         (F.col("total_records") - F.col("distinct_transactions")).alias("duplicate_tx_count"),
         "distinct_transactions",
     )
@@ -137,15 +137,12 @@ def order_status_labels(status_summary: DataFrame) -> DataFrame:
     )
 
 
-# Statuses counted as a product coming back, as exact text.
-RETURN_STATUSES = ["Returned", "Cancelled"]
-
-
 def product_return_rate(tx: DataFrame) -> DataFrame:
-    """Per batch and product: order lines, lines returned or cancelled, and their share in percent."""
+    """Per batch and product: order lines, those returned, those cancelled, and the share returned in percent."""
     agg = tx.groupBy("batch_id", "product_id").agg(
         F.count(F.lit(1)).alias("order_lines"),
-        F.count_if(F.col("order_status").isin(RETURN_STATUSES)).alias("returned_lines"),
+        F.count_if(F.col("order_status") == "Returned").alias("returned_lines"),
+        F.count_if(F.col("order_status") == "Cancelled").alias("cancelled_lines"),
     )
     pct = ratio_half_up(F.col("returned_lines"), F.col("order_lines"), 2, scale=100)
-    return agg.select("batch_id", "product_id", "order_lines", "returned_lines", pct.alias("return_rate_pct"))
+    return agg.select("batch_id", "product_id", "order_lines", "returned_lines", "cancelled_lines", pct.alias("return_rate_pct"))

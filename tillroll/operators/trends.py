@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.numbers import exact_sum, money_sum, ratio_half_up, round_half_up
+from tillroll.functions.numbers import average_half_up, exact_sum, money_sum, ratio_half_up, round_half_up
 
 GROWTH_MEASURES = ["orders", "customers", "quantity", "sales"]
 
@@ -24,7 +24,7 @@ def weekly_trend(tx: DataFrame) -> DataFrame:
         "customers",
         "quantity",
         round_half_up(F.col("_sum"), 2).alias("sales"),
-        ratio_half_up(F.col("_sum"), F.col("orders"), 2).alias("avg_order_value"),
+        average_half_up(F.col("_sum"), F.col("orders"), 2).alias("avg_order_value"),
     )
 
 
@@ -79,7 +79,7 @@ def historical_totals(tx: DataFrame) -> DataFrame:
         "total_products",
         "total_quantity",
         round_half_up(F.col("_sum"), 2).alias("total_sales"),
-        ratio_half_up(F.col("_sum"), F.col("total_orders"), 2).alias("overall_aov"),
+        average_half_up(F.col("_sum"), F.col("total_orders"), 2).alias("overall_aov"),
     )
 
 

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import baskets, holdout
 from tillroll.operators.ledger import batch_status
-from tillroll.sinks.files import sort_columns
 from tillroll.plans.feed_queries import clean_table
+from tillroll.plans.publish import publish_evaluation
 from tillroll.schema import DEFAULT_MIN_CONFIDENCE, DEFAULT_MIN_PAIR_COUNT
+from tillroll.session import checkpoint_root, output_root
+from tillroll.sinks.files import sort_columns
 from tillroll.sources.tables import read_folder_ledger
 
 
@@ -94,4 +96,7 @@ def evaluation_report(
 ) -> DataFrame:
     h = HoldoutInputs(spark, data_dir, min_pair_count, min_confidence)
     rates = holdout.hit_rate(h.priors, h.rules, h.orders_a, h.pairs)
-    return holdout.evaluation_report(h.priors, rates).orderBy("eval_batch")
+    checkpoint_root(spark)
+    report = holdout.evaluation_report(h.priors, rates).checkpoint()
+    publish_evaluation(report, f"{output_root(spark, 'evaluation')}/reports")
+    return report.orderBy("eval_batch")

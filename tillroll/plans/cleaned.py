@@ -21,9 +21,8 @@ class CleanedFeed:
     """Cleaning steps over a DataFrame of landed records (file_path, line_no, 16 fields)."""
 
     def __init__(self, records: DataFrame, tagged: bool = False, spread: bool = True):
-        if not tagged:
-            records = cleaning.tag_batch_id(records)
-        self.records = cleaning.spread_small_input(records) if spread else records
+        records = cleaning.spread_small_input(records) if spread else records
+        self.records = records if tagged else cleaning.tag_batch_id(records)
 
     @cached_property
     def kept(self) -> DataFrame:
@@ -91,9 +90,9 @@ class CleanedFeed:
         return cleaning.keep_best_record(self.scored)
 
     def raw_counts(self) -> DataFrame:
-        """Records per batch except repeated headers, counted from the input itself."""
-        return (
-            self.kept.where(F.col("batch_id").isNotNull())
-            .groupBy("batch_id")
-            .agg(F.count(F.lit(1)).alias("raw_records"))
-        )
+        """Records per batch except repeated headers, counted from the input itself.
+
+        A batch that holds nothing but repeated headers has 0.
+        """
+        tagged = self.records.where(F.col("batch_id").isNotNull())
+        return tagged.groupBy("batch_id").agg(F.count_if(~cleaning.is_repeated_header()).alias("raw_records"))

@@ -99,11 +99,13 @@ def invalid_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _reason_counts(cleaned_feed(spark, data_dir).invalid)
 
 
-def read_transactions(spark: SparkSession, data_dir: str, batch_id: str | None = None) -> DataFrame:
-    """Load the clean table into partition folders and scan one batch or all of them."""
+def read_transactions(spark: SparkSession, data_dir: str, batch: str | None = None) -> DataFrame:
+    """Load the clean table into partition folders and scan one batch or all of them; only what is asked for is cleaned."""
     location = f"{output_root(spark, 'read-transactions')}/transactions"
-    write_batches(clean_table(spark, data_dir), location)
-    return read_table(spark, location, batch_id)
+    records = cleaning.tag_batch_id(read_order_feed(spark, data_dir))
+    wanted = records if batch is None else records.where(F.col("batch_id") == batch)
+    write_batches(CleanedFeed(wanted, tagged=True).clean, location)
+    return read_table(spark, location, batch)
 
 
 # Weekly reports
@@ -150,7 +152,7 @@ def weekly_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share of each product's order lines per week that ended returned or cancelled."""
+    """Order lines of each product per week that were returned or cancelled, and the share returned."""
     return reports.product_return_rate(clean_table(spark, data_dir))
 
 

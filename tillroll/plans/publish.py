@@ -22,9 +22,10 @@ from pyspark.sql import types as T
 from tillroll.operators import baskets, holdout, reports, trends
 from tillroll.plans.concurrent import run_together
 from tillroll.session import checkpoint_root
-from tillroll.sinks.files import export_csv, export_csv_by_batch
+from tillroll.sinks.files import CSV_OPTIONS, export_csv, export_csv_by_batch
 
 WEEKLY_REPORTS = ["category_summary", "product_summary", "payment_summary", "order_status_summary", "customer_summary"]
+OVERVIEW = "overview"
 HISTORY_REPORTS = ["weekly_trend", "historical_category_trend", "historical_totals"]
 
 
@@ -52,7 +53,7 @@ def weekly_report_frames(tx: DataFrame) -> dict[str, tuple[DataFrame, list[str],
         ),
         "order_status_summary": (status.join(labels, ["batch_id", "order_status"]), reports.STATUS_ORDER, ["sales"]),
         "customer_summary": (reports.customer_summary(tx), reports.CUSTOMER_ORDER, ["sales"]),
-        "overview": (
+        OVERVIEW: (
             overview_line,
             ["batch_id"],
             ["total_sales", "avg_order_value", "orders_per_customer", "sales_per_customer"],
@@ -60,9 +61,9 @@ def weekly_report_frames(tx: DataFrame) -> dict[str, tuple[DataFrame, list[str],
     }
 
 
-def publish_weekly_reports(tx: DataFrame, root: str) -> None:
-    """Write each weekly report, one CSV folder per batch; a rerun replaces those batches."""
-    frames = weekly_report_frames(tx).items()
+def publish_weekly_reports(tx: DataFrame, root: str, names: Iterable[str] | None = None) -> None:
+    """Write the named weekly reports, or all, one CSV folder per batch; a rerun replaces those batches."""
+    frames = [(name, frame) for name, frame in weekly_report_frames(tx).items() if names is None or name in names]
     run_together(
         [
             (lambda name=name, df=df, order=order, money=money: export_csv_by_batch(df, f"{root}/weekly/{name}", order[1:], money))
@@ -75,7 +76,7 @@ def weekly_report_counts(spark: SparkSession, root: str, batches: Iterable[str]
     """Rows per batch in each published weekly report file, read back from the files."""
     parts = []
     for name in WEEKLY_REPORTS:
-        files = spark.read.option("header", "true").csv(f"{root}/weekly/{name}")
+        files = spark.read.options(**CSV_OPTIONS, multiLine=True).csv(f"{root}/weekly/{name}")
         counted = files.groupBy("batch_id").agg(F.count(F.lit(1)).alias("row_count"))
         parts.append(counted.select(F.col("batch_id").cast("string"), F.lit(name).alias("report"), "row_count"))
     out = parts[0]
@@ -95,8 +96,8 @@ def history_frames(tx: DataFrame) -> dict[str, tuple[DataFrame, list, list[str]]
     }
 
 
-def publish_historical_reports(tx: DataFrame, root: str) -> dict[str, int]:
-    """Rebuild the three history reports over every loaded batch; returns rows written per report.
+def publish_historical_reports(tx: DataFrame, root: str, names: Iterable[str] = HISTORY_REPORTS) -> dict[str, int]:
+    """Rebuild the named history reports over every loaded batch; returns rows written per report.
 
     They have one row per batch (or per batch and category), so each is one file.
     """
@@ -105,9 +106,9 @@ def publish_historical_reports(tx: DataFrame, root: str) -> dict[str, int]:
     def publish_one(name: str, df: DataFrame, order: list, money: list[str]) -> int:
         path = f"{root}/history/{name}"
         export_csv(df, path, order, money)
-        return spark.read.option("header", "true").csv(path).count()
+        return spark.read.options(**CSV_OPTIONS, multiLine=True).csv(path).count()
 
-    frames = list(history_frames(tx).items())
+    frames = [(name, frame) for name, frame in history_frames(tx).items() if name in names]
     written = run_together([(lambda n=n, f=f: publish_one(n, *f)) for n, f in frames])
     return {name: count for (name, _), count in zip(frames, written)}
 
@@ -132,6 +133,7 @@ def publish_recommendations(rules: DataFrame, root: str, batches: Iterable[str])
         baskets.RULE_ORDER[1:],
         ["support", "confidence"],
         empty_batches=[b for b in wanted if b not in counts],
+        places=4,
     )
     return {b: int(counts.get(b, 0)) for b in wanted}
 
@@ -154,13 +156,21 @@ def publish_evaluation(evaluation: DataFrame, root: str) -> None:
     export_csv_by_batch(out, f"{root}/evaluation", [], ["hit_rate_pct"])
 
 
-def evaluation_for(tx: DataFrame, status: DataFrame, min_pair_count: int, min_confidence: float) -> DataFrame:
-    """The evaluation line of every batch of ``tx`` against the given run status."""
-    items = baskets.basket_items(tx)
+def evaluation_for(
+    tx: DataFrame, status: DataFrame, min_pair_count: int, min_confidence: float, batches: Iterable[str]
+) -> DataFrame:
+    """The evaluation line of each of ``batches`` against the given run status.
+
+    Only the weeks evaluated and the weeks that trained their rules are read.
+    """
+    priors = holdout.prior_batch(tx.select("batch_id"), status)
+    # One row per evaluated week.
+    runs = priors.where(F.col("eval_batch").isin(list(batches))).collect()
+    priors = tx.sparkSession.createDataFrame(runs, priors.schema)
+    items = baskets.basket_items(tx.where(F.col("batch_id").isin(sorted({week for run in runs for week in run if week}))))
     orders_a = baskets.product_order_counts(items)
     pairs = baskets.pair_counts(items)
     rules = baskets.train_rules(pairs, orders_a, min_pair_count, min_confidence)
-    priors = holdout.prior_batch(tx.select("batch_id"), status)
     return holdout.evaluation_report(priors, holdout.hit_rate(priors, rules, orders_a, pairs))
 
 

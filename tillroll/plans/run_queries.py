@@ -19,10 +19,10 @@ from tillroll.operators.ledger import pending_batches as _pending_batches
 from tillroll.operators.ledger import pending_rows as _pending_rows
 from tillroll.plans import publish
 from tillroll.plans.cleaned import CleanedFeed
-from tillroll.plans.feed_queries import clean_table
+from tillroll.plans.feed_queries import clean_table, clean_transactions
 from tillroll.plans.weekly_job import JobStopped, Layout, ingest_weekly_batches as _ingest, latest_status, seed_ledger
 from tillroll.session import output_root
-from tillroll.sinks.files import export_csv_by_batch, read_csv
+from tillroll.sinks.files import export_csv, export_csv_by_batch, read_csv
 from tillroll.sinks.warehouse import load_partitions as _load, read_table
 from tillroll.sources.tables import read_folder_ledger, read_order_feed
 
@@ -114,20 +114,20 @@ def retry_failed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_weekly_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the five weekly reports (and overview) of every batch; count rows per file."""
     root = f"{output_root(spark, 'weekly-reports')}/reports"
-    publish.publish_weekly_reports(clean_table(spark, data_dir), root)
+    publish.publish_weekly_reports(clean_transactions(spark, data_dir), root)
     return publish.weekly_report_counts(spark, root)
 
 
 def publish_historical_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     root = f"{output_root(spark, 'history-reports')}/reports"
-    counts = publish.publish_historical_reports(clean_table(spark, data_dir), root)
+    counts = publish.publish_historical_reports(clean_transactions(spark, data_dir), root)
     return spark.createDataFrame(sorted(counts.items()), publish.REPORT_SCHEMA)
 
 
 def publish_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every batch's rules file; one row per batch with basket totals and rule count."""
     root = f"{output_root(spark, 'recommendations')}/reports"
-    tx = clean_table(spark, data_dir)
+    tx = clean_transactions(spark, data_dir)
     totals = baskets.basket_totals(tx).checkpoint()
     # One row per batch: bounded by the number of weekly ids.
     batches = [r["batch_id"] for r in totals.select("batch_id").collect()]
@@ -160,15 +160,14 @@ def export_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one-row warehouse audit over the clean table."""
-    return audit.warehouse_summary(clean_table(spark, data_dir))
-
-
-def warehouse_breakdowns(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The audit's other outputs: batch totals and category and status distributions."""
-    tx = clean_table(spark, data_dir)
-    return {
-        "batch_totals": audit.batch_totals(tx),
-        "category_distribution": audit.category_distribution(tx),
-        "status_distribution": audit.status_distribution(tx),
-    }
+    """The audit run over the loaded table: returns its one-row summary.
+
+    Batch totals and the category and status distributions are published as
+    CSV files below the run's output folder.
+    """
+    tx = clean_transactions(spark, data_dir)
+    root = f"{output_root(spark, 'warehouse-audit')}/reports"
+    export_csv(audit.batch_totals(tx), f"{root}/batch_totals", ["batch_id"], ["batch_sales"])
+    export_csv(audit.category_distribution(tx), f"{root}/category_distribution", ["-category_revenue", "category"], ["category_revenue"])
+    export_csv(audit.status_distribution(tx), f"{root}/status_distribution", ["-status_count", "order_status"])
+    return audit.warehouse_summary(tx)

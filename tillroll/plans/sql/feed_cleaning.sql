@@ -116,5 +116,8 @@ ledger_latest AS (
     GROUP BY batch_id
 ),
 raw_counts AS (
-    SELECT batch_id, count(*) AS raw_records FROM kept WHERE batch_id IS NOT NULL GROUP BY batch_id
+    SELECT t.batch_id, count(k.line_no) AS raw_records
+    FROM (SELECT f.file_path, f.line_no, b.batch_id FROM order_feed f JOIN path_batches b USING (file_path)) t
+    LEFT JOIN kept k ON k.file_path = t.file_path AND k.line_no = t.line_no
+    WHERE t.batch_id IS NOT NULL GROUP BY t.batch_id
 )

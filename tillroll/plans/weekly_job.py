@@ -53,9 +53,6 @@ from tillroll.sources.tables import read_run_ledger
 
 STOP_POINTS = ("started", "staged", "quarantined", "loaded", "reported")
 
-# Most file paths put in the scan's IN filter; a longer list is a broadcast semi-join.
-MAX_FILTER_PATHS = 10_000
-
 
 class JobStopped(RuntimeError):
     """Raised when a run is asked to stop at one of its steps."""
@@ -174,28 +171,14 @@ def ingest_weekly_batches(
     _step(spark, "find pending batches")
     events = read_run_ledger(spark, layout.ledger)
     status = batch_status(events)
-    # Which weeks the feed holds follows from its file paths alone; only the
-    # files of weeks still to do are read row by row.
-    labels, small = cleaning.path_labels(records)
     # One row per weekly batch id of the feed: a short list.
-    feed_weeks = [r["batch_id"] for r in labels.where(F.col("batch_id").isNotNull()).select("batch_id").distinct().collect()]
+    records = cleaning.tag_batch_id(records)
+    feed_weeks = [r["batch_id"] for r in records.where(F.col("batch_id").isNotNull()).select("batch_id").distinct().collect()]
     succeeded = {r["batch_id"] for r in status.where(F.col("status") == SUCCESS).select("batch_id").collect()}
     open_weeks = [b for b in feed_weeks if b not in succeeded]
-    open_paths = labels.where(F.col("batch_id").isin(open_weeks)).select("file_path")
-    if small:
-        wanted = [r[0] for r in open_paths.collect()]
-        if len(wanted) <= MAX_FILTER_PATHS:
-            # A short path list becomes an IN filter that the Parquet scan uses to skip row groups.
-            records = records.where(F.col("file_path").isin(wanted))
-        else:
-            records = records.join(F.broadcast(open_paths), "file_path", "left_semi")
-    else:
-        records = records.join(open_paths, "file_path", "left_semi")
-    scan = CleanedFeed(cleaning.join_labels(records, labels, small), tagged=True)
-    raw = scan.kept.where(F.col("batch_id").isNotNull()).groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("raw_records"),
-        F.regexp_replace(F.min("file_path"), "/[^/]*$", "").alias("input_path"),
-    )
+    scan = CleanedFeed(records.where(F.col("batch_id").isin(open_weeks)), tagged=True)
+    inputs = scan.records.groupBy("batch_id").agg(F.regexp_replace(F.min("file_path"), "/[^/]*$", "").alias("input_path"))
+    raw = scan.raw_counts().join(inputs, "batch_id")
     pending = pending_batches(raw.select("batch_id", "raw_records"), status)
     if reasons is not None:
         pending = pending.where(F.col("reason").isin(list(reasons)))
@@ -267,8 +250,9 @@ def ingest_weekly_batches(
 
     _step(spark, "load table partitions")
     clean_rows = cleaning.cast_clean_records(staged.where((F.col("fate") == "clean") & F.col("batch_id").isin(passing)))
+    # What an earlier run left of a batch that fails now goes too.
+    load_partitions(spark, clean_rows, table, layout.transactions, empty_batches=[b for b in batches if b not in passing])
     if passing:
-        load_partitions(spark, clean_rows, table, layout.transactions)
         in_table = read_table(spark, layout.transactions).where(F.col("batch_id").isin(passing))
         loaded = {r["batch_id"]: r["count"] for r in in_table.groupBy("batch_id").count().collect()}
     else:
@@ -277,6 +261,7 @@ def ingest_weekly_batches(
 
     _step(spark, "publish reports")
     rule_counts = _publish_reports(spark, layout, passing, status, min_pair_count, min_confidence)
+    _rebuild_missing_reports(spark, layout, status, min_pair_count, min_confidence)
     _stop(stop_after, "reported")
 
     _step(spark, "record run results")
@@ -339,8 +324,8 @@ def _publish_reports(
     publish.publish_weekly_reports(week, layout.reports)
     rules = baskets.association_rules(week, min_pair_count, min_confidence)
     counts = publish.publish_recommendations(rules, layout.reports, batches)
-    evaluation = publish.evaluation_for(table, _status_with(status, batches), min_pair_count, min_confidence)
-    publish.publish_evaluation(evaluation.where(F.col("eval_batch").isin(batches)), layout.reports)
+    evaluation = publish.evaluation_for(table, _status_with(status, batches), min_pair_count, min_confidence, batches)
+    publish.publish_evaluation(evaluation, layout.reports)
     publish.publish_historical_reports(table, layout.reports)
     return counts
 
@@ -348,21 +333,32 @@ def _publish_reports(
 def _rebuild_missing_reports(
     spark: SparkSession, layout: Layout, status: DataFrame, min_pair_count: int, min_confidence: float
 ) -> list[str]:
-    """Rebuild the report files of finished batches whose files are missing; returns those batches."""
-    loaded = list_partitions(spark, layout.transactions)
-    if not loaded:
-        return []
+    """Rebuild each report file of a finished batch that is missing, and no other; returns the batches concerned."""
     # One row per batch id: a short list.
     finished = {r["batch_id"] for r in status.where(F.col("status") == SUCCESS).select("batch_id").collect()}
-    folders = [f"weekly/{name}" for name in publish.WEEKLY_REPORTS] + ["recommendations", "evaluation"]
-    present = [set(list_partitions(spark, f"{layout.reports}/{f}")) for f in folders]
-    missing = sorted(b for b in loaded if b in finished and any(b not in p for p in present))
-    history_missing = any(not path_exists(spark, f"{layout.reports}/history/{n}") for n in publish.HISTORY_REPORTS)
-    if missing:
-        _publish_reports(spark, layout, missing, status, min_pair_count, min_confidence)
-    elif history_missing:
-        publish.publish_historical_reports(read_table(spark, layout.transactions), layout.reports)
-    return missing
+    loaded = finished.intersection(list_partitions(spark, layout.transactions))
+    if not loaded:
+        return []
+    table = read_table(spark, layout.transactions)
+
+    def without(report: str) -> list[str]:
+        return sorted(loaded.difference(list_partitions(spark, f"{layout.reports}/{report}")))
+
+    rebuilt = set()
+    for name in (*publish.WEEKLY_REPORTS, publish.OVERVIEW):
+        if missing := without(f"weekly/{name}"):
+            publish.publish_weekly_reports(table.where(F.col("batch_id").isin(missing)), layout.reports, [name])
+            rebuilt.update(missing)
+    if missing := without("recommendations"):
+        rules = baskets.association_rules(table.where(F.col("batch_id").isin(missing)), min_pair_count, min_confidence)
+        publish.publish_recommendations(rules, layout.reports, missing)
+        rebuilt.update(missing)
+    if missing := without("evaluation"):
+        publish.publish_evaluation(publish.evaluation_for(table, status, min_pair_count, min_confidence, missing), layout.reports)
+        rebuilt.update(missing)
+    if missing := [n for n in publish.HISTORY_REPORTS if not path_exists(spark, f"{layout.reports}/history/{n}")]:
+        publish.publish_historical_reports(table, layout.reports, missing)
+    return sorted(rebuilt)
 
 
 def latest_status(spark: SparkSession, layout: Layout) -> DataFrame:

@@ -89,10 +89,10 @@ CSV_OPTIONS = {
 }
 
 
-def money_text(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Money and percentage columns as decimals with two places, so CSV shows 10.00."""
+def money_text(df: DataFrame, columns: Iterable[str], places: int = 2) -> DataFrame:
+    """Money and percentage columns as decimals with fixed places, so CSV shows 10.00; one too large for that stays as it is."""
     cols = set(columns)
-    return df.select([F.col(c).cast("decimal(38,2)").alias(c) if c in cols else F.col(c) for c in df.columns])
+    return df.select([F.coalesce(F.col(c).try_cast(f"decimal(38,{places})").cast("string"), F.col(c).cast("string")).alias(c) if c in cols else F.col(c) for c in df.columns])
 
 
 def sort_columns(spec: Iterable) -> list:
@@ -106,13 +106,15 @@ def sort_columns(spec: Iterable) -> list:
     return out
 
 
-def export_csv_by_batch(df: DataFrame, path: str, order: list, money: Iterable[str] = (), empty_batches: Iterable[str] = ()) -> None:
+def export_csv_by_batch(
+    df: DataFrame, path: str, order: list, money: Iterable[str] = (), empty_batches: Iterable[str] = (), places: int = 2
+) -> None:
     """One CSV file per batch folder, header included, rows in ``order``.
 
     Rows are hash-partitioned by batch so each batch is written by one task
     into one file, then sorted inside the task in the published order.
     """
-    out = money_text(df, money).repartition("batch_id").sortWithinPartitions("batch_id", *sort_columns(order))
+    out = money_text(df.repartition("batch_id").sortWithinPartitions("batch_id", *sort_columns(order)), money, places)
     writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
     for k, v in CSV_OPTIONS.items():
         writer = writer.option(k, v)
@@ -130,9 +132,10 @@ def export_csv_by_batch(df: DataFrame, path: str, order: list, money: Iterable[s
 
 def export_csv(df: DataFrame, path: str, order: list, money: Iterable[str] = ()) -> None:
     """One CSV file, header included, rows in ``order``. For small, bounded reports."""
-    out = money_text(df, money).repartition(1)
+    out = df.repartition(1)
     if order:
         out = out.sortWithinPartitions(*sort_columns(order))
+    out = money_text(out, money)
     writer = out.write.mode("overwrite")
     for k, v in CSV_OPTIONS.items():
         writer = writer.option(k, v)

@@ -93,7 +93,7 @@ def _refresh_weeks(spark: SparkSession, layout: StreamLayout, weeks: list[str])
     invalid = rows.where(~F.col("is_valid")).select("file_path", "line_no", "batch_id", *TEXT_FIELDS, "reject_reasons")
     valid = rows.where("is_valid")
     duplicates = cleaning.losing_records(valid, best).select("file_path", "line_no", "batch_id", *TEXT_FIELDS)
-    raw = rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("raw_records"))
+    raw = staged.groupBy("batch_id").agg(F.count_if(~F.col("is_header")).alias("raw_records"))
     # One row per touched week: which weeks have no invalid or no duplicate rows now.
     per_week = rows.groupBy("batch_id").agg(
         F.count_if(~F.col("is_valid")).alias("invalid"), F.count_if(F.col("is_valid")).alias("valid")
@@ -115,9 +115,10 @@ def _refresh_weeks(spark: SparkSession, layout: StreamLayout, weeks: list[str])
 def process_micro_batch(spark: SparkSession, layout: StreamLayout, records: DataFrame, batch_id: int) -> None:
     """Stage one micro-batch and refresh the weeks it touched."""
     staged_path = f"{layout.stage}/epoch={batch_id}"
-    _stage_rows(records).write.mode("overwrite").partitionBy("batch_id").parquet(staged_path)
+    staged = _stage_rows(records)
+    staged.write.mode("overwrite").partitionBy("batch_id").parquet(staged_path)
     # One row per week touched: a short list.
-    weeks = [r["batch_id"] for r in spark.read.parquet(staged_path).select("batch_id").distinct().collect()]
+    weeks = [r["batch_id"] for r in spark.read.schema(staged.schema).parquet(staged_path).select("batch_id").distinct().collect()]
     if weeks:
         _refresh_weeks(spark, layout, sorted(weeks))
 
