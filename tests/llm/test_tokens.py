@@ -35,6 +35,8 @@ def test_any_ids_decode_as_in_the_library(ids):
 
 def test_columns_of_texts_round_trip(docs, rows):
     found = docs.select("doc_id", piece_tokens.encoder(PIECES)(F.col("text")).alias("ids")).withColumn("text", piece_tokens.decoder(PIECES)(F.col("ids"))).collect()
+    at_once = docs.select("doc_id", piece_tokens.round_trip(PIECES)(F.col("text")).alias("both")).select("doc_id", "both.*").collect()
+    assert sorted(map(repr, at_once)) == sorted(map(repr, found))
     texts = {doc_id: text or "" for doc_id, text, _ in rows}
     assert len(found) == len(rows)
     for row in found:

@@ -192,6 +192,12 @@ def load_model(path: str) -> PieceModel:
     return PieceModel(path)
 
 
+def _id_lists(parts: list[np.ndarray]) -> pa.ListArray:
+    offsets = np.zeros(len(parts) + 1, np.int32)
+    np.cumsum([len(p) for p in parts], out=offsets[1:])
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.empty(0, np.int32), *parts])))
+
+
 def encoder(model_path: str) -> Callable[[Column], Column]:
     """A function from a text column to its ids, array<int>.
 
@@ -201,10 +207,7 @@ def encoder(model_path: str) -> Callable[[Column], Column]:
     @F.arrow_udf("array<int>")
     def piece_ids(texts: pa.Array) -> pa.Array:
         model = load_model(model_path)
-        parts = [model.encode(t) for t in texts.to_pylist()]
-        offsets = np.zeros(len(parts) + 1, np.int32)
-        np.cumsum([len(p) for p in parts], out=offsets[1:])
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.empty(0, np.int32), *parts])))
+        return _id_lists([model.encode(t) for t in texts.to_pylist()])
 
     return piece_ids
 
@@ -218,3 +221,19 @@ def decoder(model_path: str) -> Callable[[Column], Column]:
         return pa.array([None if not row.is_valid else model.decode(row.values.to_numpy(zero_copy_only=False)) for row in ids], pa.string())
 
     return piece_text
+
+
+def round_trip(model_path: str) -> Callable[[Column], Column]:
+    """A function from a text column to a struct of its ids and the text decoded from them.
+
+    The same as encoder, then decoder, but in one Python worker instead of
+    two that would each remember half of the words.
+    """
+
+    @F.arrow_udf("struct<ids: array<int>, text: string>")
+    def both(texts: pa.Array) -> pa.Array:
+        model = load_model(model_path)
+        parts = [model.encode(t) for t in texts.to_pylist()]
+        return pa.StructArray.from_arrays([_id_lists(parts), pa.array(map(model.decode, parts), pa.string())], ["ids", "text"])
+
+    return both

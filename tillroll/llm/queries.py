@@ -82,12 +82,12 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Digests of every document's sentence-piece ids and of the text decoded from them."""
     path = model_path or tokenizer_file("piece_bpe_32k.model")
-    ids = read_table(spark, folder, "documents").select("doc_id", piece_tokens.encoder(path)(F.col("text")).alias("ids"))
-    return ids.withColumn("decoded", piece_tokens.decoder(path)(F.col("ids"))).select(
+    docs = read_table(spark, folder, "documents").select("doc_id", piece_tokens.round_trip(path)(F.col("text")).alias("pieces"))
+    return docs.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.size("pieces.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("pieces.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("pieces.text", 256).alias("decoded_sha256"),
     )
 
 
