@@ -143,13 +143,13 @@ def association_rules(
 RULE_ORDER = ["batch_id", "-pair_count", "-confidence", "product_a_id", "product_b_id", "product_a_name", "product_b_name"]
 
 
-def train_rules(
+def qualified_rules(
     pairs: DataFrame,
     orders_a: DataFrame,
     min_pair_count: int = DEFAULT_MIN_PAIR_COUNT,
     min_confidence: float = DEFAULT_MIN_CONFIDENCE,
 ) -> DataFrame:
-    """Rules keyed by product id only, from pair counts and per-product order counts."""
+    """Rules keyed by product id only, with the ``orders_a`` that their confidence divides by."""
     _check_thresholds(min_pair_count, min_confidence)
     with_a = pairs.join(orders_a.withColumnRenamed("product_id", "product_a_id"), ["batch_id", "product_a_id"])
     kept = with_a.where(
@@ -161,4 +161,15 @@ def train_rules(
         "product_b_id",
         "pair_count",
         ratio_half_up(F.col("pair_count"), F.col("orders_a"), 4).alias("confidence"),
+        "orders_a",
     )
+
+
+def train_rules(
+    pairs: DataFrame,
+    orders_a: DataFrame,
+    min_pair_count: int = DEFAULT_MIN_PAIR_COUNT,
+    min_confidence: float = DEFAULT_MIN_CONFIDENCE,
+) -> DataFrame:
+    """Rules keyed by product id only, from pair counts and per-product order counts."""
+    return qualified_rules(pairs, orders_a, min_pair_count, min_confidence).drop("orders_a")

@@ -54,6 +54,18 @@ def week_over_week(trend: DataFrame) -> DataFrame:
     )
 
 
+def weeks_onwards(rows: DataFrame) -> DataFrame:
+    """One row per loaded week: its number, from 1, and the list of it and all later ones.
+
+    The windows have no partition key; they run over one row per week.
+    """
+    order = Window.orderBy("batch_id")
+    onwards = order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    return rows.select("batch_id").distinct().select(
+        "batch_id", F.row_number().over(order).alias("week_no"), F.collect_list("batch_id").over(onwards).alias("later_weeks")
+    )
+
+
 def category_trend(tx: DataFrame) -> DataFrame:
     """Quantity and sales per batch and category."""
     return tx.groupBy("batch_id", "category").agg(

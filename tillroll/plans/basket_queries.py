@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import baskets, holdout
+from tillroll.operators import baskets, customers, holdout
 from tillroll.operators.ledger import batch_status
 from tillroll.plans.feed_queries import clean_table
 from tillroll.plans.publish import publish_evaluation
@@ -40,6 +40,22 @@ def association_rules(
     return rules.orderBy(*sort_columns(baskets.RULE_ORDER))
 
 
+def recommend_to_customers(
+    spark: SparkSession,
+    data_dir: str,
+    k: int = 5,
+    min_pair_count: int = DEFAULT_MIN_PAIR_COUNT,
+    min_confidence: float = DEFAULT_MIN_CONFIDENCE,
+) -> DataFrame:
+    """The best ``k`` products each customer did not buy in a week, each with the purchase that led to it."""
+    tx = clean_table(spark, data_dir)
+    items = baskets.basket_items(tx)
+    rules = baskets.qualified_rules(
+        baskets.pair_counts(items), baskets.product_order_counts(items), min_pair_count, min_confidence
+    )
+    return customers.recommend_to_customers(tx, rules, k)
+
+
 class HoldoutInputs:
     """The shared pieces of the holdout evaluation for one folder of tables."""
 

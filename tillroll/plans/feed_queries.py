@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import audit, cleaning, reports, trends
+from tillroll.operators import audit, cleaning, customers, forecasts, reports, trends
 from tillroll.operators.accounting import invalid_reason_counts as _reason_counts
 from tillroll.operators.accounting import accounting_from_counts
 from tillroll.plans.cleaned import CleanedFeed
@@ -191,6 +191,16 @@ def approx_historical_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.approx_historical_totals(clean_table(spark, data_dir))
 
 
+def forecast_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next week's sales per category, and the same forecast as every past week would have made it."""
+    return forecasts.forecast_category_sales(trends.category_trend(clean_table(spark, data_dir)))
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the customers won in each week are back in every later week."""
+    return customers.customer_retention(clean_table(spark, data_dir))
+
+
 # Warehouse audit
 
 
