@@ -22,10 +22,10 @@ from pyspark.sql import types as T
 from tillroll.operators import baskets, holdout, reports, trends
 from tillroll.plans.concurrent import run_together
 from tillroll.session import checkpoint_root
-from tillroll.sinks.files import CSV_OPTIONS, export_csv, export_csv_by_batch
+from tillroll.sinks.files import CSV_OPTIONS, export_csv, export_csv_by_batch, has_files
 
 WEEKLY_REPORTS = ["category_summary", "product_summary", "payment_summary", "order_status_summary", "customer_summary"]
-OVERVIEW = "overview"
+OVERVIEW = "sales_overview"
 HISTORY_REPORTS = ["weekly_trend", "historical_category_trend", "historical_totals"]
 
 
@@ -174,4 +174,51 @@ def evaluation_for(
     return holdout.evaluation_report(priors, holdout.hit_rate(priors, rules, orders_a, pairs))
 
 
+def _rows_written(spark: SparkSession, path: str, batches: Iterable[str]) -> dict[str, int]:
+    files = spark.read.options(**CSV_OPTIONS, multiLine=True).csv(path)
+    counted = files.where(F.col("batch_id").isin(list(batches))).groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"))
+    return {r["batch_id"]: r["n"] for r in counted.collect()}
+
+
+def rebuild_missing_reports(
+    tx: DataFrame, status: DataFrame, finished: Iterable[str], root: str, min_pair_count: int, min_confidence: float
+) -> list[tuple[str, str, int]]:
+    """Write each report of the ``finished`` weeks that has no file, and no other.
+
+    Returns (batch_id, report, rows) of each; a history report, which covers
+    every week of ``tx``, has the batch_id "all".
+    """
+    spark, finished = tx.sparkSession, sorted(finished)
+    if not finished:
+        return []
+
+    def without(report: str) -> tuple[str, ...]:
+        return tuple(b for b in finished if not has_files(spark, f"{root}/{report}/batch_id={b}"))
+
+    rebuilt: list[tuple[str, str, int]] = []
+
+    def note(report: str, path: str, batches: Iterable[str]) -> None:
+        written = _rows_written(spark, f"{root}/{path}", batches)
+        rebuilt.extend((b, report, written.get(b, 0)) for b in batches)
+
+    # Weekly reports that lack the same weeks are written together.
+    alike: dict[tuple[str, ...], list[str]] = {}
+    for name in (*WEEKLY_REPORTS, OVERVIEW):
+        if missing := without(f"weekly/{name}"):
+            alike.setdefault(missing, []).append(name)
+    for missing, names in alike.items():
+        publish_weekly_reports(tx.where(F.col("batch_id").isin(list(missing))), root, names)
+        for name in names:
+            note(name, f"weekly/{name}", missing)
+    if missing := without("recommendations"):
+        rules = baskets.association_rules(tx.where(F.col("batch_id").isin(list(missing))), min_pair_count, min_confidence)
+        rebuilt.extend((b, "recommendations", n) for b, n in publish_recommendations(rules, root, missing).items())
+    if missing := without("evaluation"):
+        publish_evaluation(evaluation_for(tx, status, min_pair_count, min_confidence, missing), root)
+        note("evaluation", "evaluation", missing)
+    if names := [n for n in HISTORY_REPORTS if not has_files(spark, f"{root}/history/{n}")]:
+        rebuilt.extend(("all", name, n) for name, n in publish_historical_reports(tx, root, names).items())
+    return rebuilt
+
+
 REPORT_SCHEMA = T.StructType([T.StructField("report", T.StringType()), T.StructField("row_count", T.LongType())])

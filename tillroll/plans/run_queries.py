@@ -21,6 +21,7 @@ from tillroll.plans import publish
 from tillroll.plans.cleaned import CleanedFeed
 from tillroll.plans.feed_queries import clean_table, clean_transactions
 from tillroll.plans.weekly_job import JobStopped, Layout, ingest_weekly_batches as _ingest, latest_status, seed_ledger
+from tillroll.schema import DEFAULT_MIN_CONFIDENCE, DEFAULT_MIN_PAIR_COUNT, SUCCESS
 from tillroll.session import output_root
 from tillroll.sinks.files import export_csv, export_csv_by_batch, read_csv
 from tillroll.sinks.warehouse import load_partitions as _load, read_table
@@ -138,6 +139,21 @@ def publish_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rebuild_missing_reports(spark: SparkSession, data_dir: str, reports_dir: str | None = None) -> DataFrame:
+    """Write the reports of finished weeks that ``reports_dir`` lacks; one row for each, with its number of rows.
+
+    Without ``reports_dir`` a new folder is filled. Nothing else is written
+    but the clean table that the reports are made from.
+    """
+    tx = clean_transactions(spark, data_dir)
+    status = batch_status(spark, data_dir).select("batch_id", "status")
+    # One row per batch id: a short list.
+    finished = [r["batch_id"] for r in tx.select("batch_id").distinct().join(status.where(F.col("status") == SUCCESS), "batch_id").collect()]
+    root = reports_dir or f"{output_root(spark, 'rebuilt-reports')}/reports"
+    rebuilt = publish.rebuild_missing_reports(tx, status, finished, root, DEFAULT_MIN_PAIR_COUNT, DEFAULT_MIN_CONFIDENCE)
+    return spark.createDataFrame(rebuilt, "batch_id string, report string, row_count long")
+
+
 CATEGORY_CSV_SCHEMA = T.StructType(
     [
         T.StructField("category", T.StringType()),

@@ -26,7 +26,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -110,7 +110,7 @@ def seed_ledger(spark: SparkSession, events: DataFrame, layout: Layout) -> None:
         events.select(*[f.name for f in LEDGER_SCHEMA.fields]).write.mode("append").parquet(layout.ledger)
 
 
-def _append_events(spark: SparkSession, layout: Layout, rows: list[tuple]) -> None:
+def append_events(spark: SparkSession, layout: Layout, rows: list[tuple]) -> None:
     if rows:
         spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(layout.ledger)
 
@@ -125,9 +125,8 @@ def _stop(stop_after: str | None, point: str) -> None:
         raise JobStopped(point)
 
 
-def _under(path: str | None):
-    if not path:
-        return None
+def below(path: str) -> Column:
+    """True for records and files whose file_path is ``path`` or lies below it."""
     prefix = path.rstrip("/")
     return (F.col("file_path") == prefix) | F.col("file_path").startswith(prefix + "/")
 
@@ -166,8 +165,7 @@ def ingest_weekly_batches(
     if stop_after is not None and stop_after not in STOP_POINTS:
         raise ValueError(f"stop_after must be one of {STOP_POINTS}")
     table = table or f"tillroll_tx_{uuid.uuid5(uuid.NAMESPACE_URL, layout.root).hex[:12]}"
-    under = _under(path)
-    records = feed.where(under) if under is not None else feed
+    records = feed.where(below(path)) if path else feed
     _step(spark, "find pending batches")
     events = read_run_ledger(spark, layout.ledger)
     status = batch_status(events)
@@ -192,7 +190,7 @@ def ingest_weekly_batches(
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     max_seq = events.agg(F.max("seq")).first()[0] or 0
     batches = [r["batch_id"] for r in todo]
-    _append_events(
+    append_events(
         spark,
         layout,
         [(max_seq + i + 1, r["batch_id"], r["input_path"], started, None, 0, 0, 0, RUNNING, "started") for i, r in enumerate(todo)],
@@ -260,7 +258,7 @@ def ingest_weekly_batches(
     _stop(stop_after, "loaded")
 
     _step(spark, "publish reports")
-    rule_counts = _publish_reports(spark, layout, passing, status, min_pair_count, min_confidence)
+    rule_counts = publish_reports(spark, layout, passing, status, min_pair_count, min_confidence)
     _rebuild_missing_reports(spark, layout, status, min_pair_count, min_confidence)
     _stop(stop_after, "reported")
 
@@ -294,7 +292,7 @@ def ingest_weekly_batches(
             (b, a["raw_records"], a["clean_records"], a["invalid_records"], a["duplicate_records"], rejected,
              a["difference"] == 0, state, rules, mode)
         )
-    _append_events(spark, layout, final_events)
+    append_events(spark, layout, final_events)
     spark.sparkContext.setJobDescription(None)
     return spark.createDataFrame(summary, SUMMARY_SCHEMA)
 
@@ -308,7 +306,7 @@ def _status_with(status: DataFrame, succeeded: list[str]) -> DataFrame:
     return status.select("batch_id", "status").join(fresh.select("batch_id"), "batch_id", "left_anti").unionByName(fresh)
 
 
-def _publish_reports(
+def publish_reports(
     spark: SparkSession,
     layout: Layout,
     batches: list[str],
@@ -332,33 +330,14 @@ def _publish_reports(
 
 def _rebuild_missing_reports(
     spark: SparkSession, layout: Layout, status: DataFrame, min_pair_count: int, min_confidence: float
-) -> list[str]:
-    """Rebuild each report file of a finished batch that is missing, and no other; returns the batches concerned."""
+) -> None:
+    """Rebuild each report file of a finished batch that is missing, and no other."""
     # One row per batch id: a short list.
     finished = {r["batch_id"] for r in status.where(F.col("status") == SUCCESS).select("batch_id").collect()}
     loaded = finished.intersection(list_partitions(spark, layout.transactions))
-    if not loaded:
-        return []
-    table = read_table(spark, layout.transactions)
-
-    def without(report: str) -> list[str]:
-        return sorted(loaded.difference(list_partitions(spark, f"{layout.reports}/{report}")))
-
-    rebuilt = set()
-    for name in (*publish.WEEKLY_REPORTS, publish.OVERVIEW):
-        if missing := without(f"weekly/{name}"):
-            publish.publish_weekly_reports(table.where(F.col("batch_id").isin(missing)), layout.reports, [name])
-            rebuilt.update(missing)
-    if missing := without("recommendations"):
-        rules = baskets.association_rules(table.where(F.col("batch_id").isin(missing)), min_pair_count, min_confidence)
-        publish.publish_recommendations(rules, layout.reports, missing)
-        rebuilt.update(missing)
-    if missing := without("evaluation"):
-        publish.publish_evaluation(publish.evaluation_for(table, status, min_pair_count, min_confidence, missing), layout.reports)
-        rebuilt.update(missing)
-    if missing := [n for n in publish.HISTORY_REPORTS if not path_exists(spark, f"{layout.reports}/history/{n}")]:
-        publish.publish_historical_reports(table, layout.reports, missing)
-    return sorted(rebuilt)
+    if loaded:
+        table = read_table(spark, layout.transactions)
+        publish.rebuild_missing_reports(table, status, loaded, layout.reports, min_pair_count, min_confidence)
 
 
 def latest_status(spark: SparkSession, layout: Layout) -> DataFrame:

@@ -46,6 +46,12 @@ def list_partitions(spark: SparkSession, path: str, column: str = "batch_id") ->
     return sorted(out)
 
 
+def has_files(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder with written data files directly in it."""
+    p, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(p)) and any(f.getPath().getName().startswith("part-") for f in fs.listStatus(p))
+
+
 def write_batches(
     df: DataFrame,
     path: str,
