@@ -58,7 +58,6 @@ def write_batches(
     fmt: str = "parquet",
     empty_batches: Iterable[str] = (),
     options: dict | None = None,
-    one_file_per_batch: bool = False,
 ) -> None:
     """Write ``df`` below ``path`` partitioned by batch_id, replacing only those batches.
 
@@ -66,7 +65,7 @@ def write_batches(
     a write task of a sensible size, splitting a very large batch over
     several tasks rather than writing one small file per batch per task.
     """
-    out = df.repartition("batch_id") if one_file_per_batch else df.hint("rebalance", "batch_id")
+    out = df.hint("rebalance", "batch_id")
     writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
