@@ -8,8 +8,8 @@ ends, and everything between is kept.
 
 What surrounds an article has lines too, but they count as empty: elements
 that are never part of one (menus, footers, forms and the like, by element or by
-class name), and link texts. Where a page marks its article or main element,
-the lines outside it count as empty too, and any line inside it counts as long.
+class name), and link texts outside article and main elements. Where the main
+text touches an article or main element, it is widened to the whole element.
 """
 
 from __future__ import annotations
@@ -49,9 +49,12 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 
 @dataclass
 class Line:
-    """The text pieces of one block; linked counts the characters inside links."""
+    """The text pieces of one block; linked counts the characters inside links.
 
-    inside: bool
+    element numbers the outermost article or main element around the line; 0 is none.
+    """
+
+    element: int = 0
     pieces: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -70,7 +73,8 @@ def _surrounds(name: str, attributes: str, inside: bool) -> bool:
 
 def page_lines(page: str) -> list[Line]:
     """The lines of a page, without the elements that are never part of an article."""
-    lines, inside, links, at = [Line(False)], 0, 0, 0
+    lines, inside, links, at = [Line()], 0, 0, 0
+    element = elements = 0  # the outermost article or main element around, and how many there were
     skipped, depth = "", 0  # the element being left out, and how many of its name are open
     for token in _TOKEN.finditer(page):
         if not skipped and token.start() > at:
@@ -87,11 +91,11 @@ def page_lines(page: str) -> list[Line]:
                 depth += 1 if opens and name not in ("p", "li") else -1
             if depth <= 0 or not opens and name == "body":
                 skipped = ""
-                lines.append(Line(inside > 0))
+                lines.append(Line(element))
         elif opens and name not in _VOID and not token["attributes"].endswith("/") and _surrounds(name, token["attributes"], inside > 0):
             skipped, depth = name, 1
             if name not in _INLINE:
-                lines.append(Line(inside > 0))
+                lines.append(Line(element))
         elif name == "br":
             lines[-1].pieces.append("\n")
         elif name == "a":
@@ -99,8 +103,10 @@ def page_lines(page: str) -> list[Line]:
         elif name not in _INLINE:
             if name in _MAIN:
                 inside = max(0, inside + (1 if opens else -1))
+                elements += opens and inside == 1
+                element = elements if inside else 0
             links = 0
-            lines.append(Line(inside > 0))
+            lines.append(Line(element))
     if not skipped:
         lines[-1].pieces.append(page[at:])
     return lines
@@ -115,20 +121,17 @@ def main_text(page: str | None, block_lines: int = BLOCK_LINES, surge_chars: int
     """
     lines = page_lines(page or "")
     texts = [line.text() for line in lines]
-    marked = any(line.inside and text for line, text in zip(lines, texts))
-    weights = [
-        (max(len(text), surge_chars) if line.inside else 0) if marked else max(0, len(text) - line.linked)
-        for line, text in zip(lines, texts)
-    ]
+    weights = [len(text) if line.element else max(0, len(text) - line.linked) for line, text in zip(lines, texts)]
     weights = [w if text else 0 for w, text in zip(weights, texts)]
     blocks = [sum(weights[k : k + block_lines]) for k in range(len(weights))]
     surge = min(surge_chars, max(blocks, default=0))
-    kept, within = [], False
-    for text, weight, block in zip(texts, weights, blocks):
+    kept, within = set(), False
+    for k, (weight, block) in enumerate(zip(weights, blocks)):
         within = block > 0 and (within or block >= surge)
         if within and weight:
-            kept.append(text)
-    return "\n\n".join(kept)
+            kept.add(k)
+    touched = {lines[k].element for k in kept} - {0}
+    return "\n\n".join(text for k, (line, text) in enumerate(zip(lines, texts)) if text and (k in kept or line.element in touched))
 
 
 def extract_main_text(pages: Column) -> Column:
