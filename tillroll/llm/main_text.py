@@ -1,14 +1,15 @@
 """Extract the main text of web pages by the distribution of their line blocks.
 
 Stripped of its markup, a page is a list of lines, one per block element, and
-its article stands out as a run of lines with much text. For each line, the text
-lengths of it and the next lines (a line block) are added up. Where that sum
-surges above a threshold the main text begins, where it dives to nothing it
-ends, and everything between is kept.
-
-What surrounds an article has lines too, but they count as empty: elements
-that are never part of one (menus, footers, forms and the like, by element or by
-class name), and link texts outside article and main elements. Where the main
+its article stands out as a run of lines with much text. For each line with text,
+the text lengths of it and the next such lines (a line block) are added up. Where
+that sum first surges above a threshold the main text begins, where it dives to
+nothing after the last surge it ends, and every line between is kept.
+
+What surrounds an article has lines too. Elements that are never part of one
+(menus, footers, forms and the like, by element or by class name) are left out,
+and link texts outside article and main elements count as no text in the sums.
+Where the main
 text touches an article or main element, it is widened to the whole element.
 """
 
@@ -116,22 +117,25 @@ def main_text(page: str | None, block_lines: int = BLOCK_LINES, surge_chars: int
     """The main text of a page, its blocks apart by an empty line; empty for null or a page without one.
 
     White space inside a block becomes one space, character references are
-    decoded. If no line block reaches surge_chars, the one with most text counts
-    as the surge, so a page with one short text keeps it.
+    decoded. If no line block reaches surge_chars, any text counts as a surge, so a
+    page with only short texts keeps them; if all text is linked, links count too.
     """
-    lines = page_lines(page or "")
-    texts = [line.text() for line in lines]
-    weights = [len(text) if line.element else max(0, len(text) - line.linked) for line, text in zip(lines, texts)]
-    weights = [w if text else 0 for w, text in zip(weights, texts)]
-    blocks = [sum(weights[k : k + block_lines]) for k in range(len(weights))]
-    surge = min(surge_chars, max(blocks, default=0))
-    kept, within = set(), False
-    for k, (weight, block) in enumerate(zip(weights, blocks)):
-        within = block > 0 and (within or block >= surge)
-        if within and weight:
-            kept.add(k)
-    touched = {lines[k].element for k in kept} - {0}
-    return "\n\n".join(text for k, (line, text) in enumerate(zip(lines, texts)) if text and (k in kept or line.element in touched))
+    lines = [(line, text) for line in page_lines(page or "") if (text := line.text())]
+    lengths = [len(text) if line.element else max(0, len(text) - line.linked) for line, text in lines]
+    if not any(lengths):
+        lengths = [len(text) for _, text in lines]
+    blocks = [sum(lengths[k : k + block_lines]) for k in range(len(lengths))]
+    surge = surge_chars if max(blocks, default=0) >= surge_chars else 1
+    surges = [k for k, block in enumerate(blocks) if block >= surge]
+    if not surges:
+        return ""
+    first, end = surges[0], surges[-1]
+    while not lengths[first]:
+        first += 1
+    while end < len(blocks) and blocks[end]:
+        end += 1
+    touched = {line.element for line, _ in lines[first:end]} - {0}
+    return "\n\n".join(text for k, (line, text) in enumerate(lines) if first <= k < end or line.element in touched)
 
 
 def extract_main_text(pages: Column) -> Column:
