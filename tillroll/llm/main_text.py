@@ -7,8 +7,10 @@ that sum first surges above a threshold the main text begins, where it dives to
 nothing after the last surge it ends, and every line between is kept.
 
 What surrounds an article has lines too. Elements that are never part of one
-(menus, footers, forms and the like, by element or by class name) are left out,
-and link texts outside article and main elements count as no text in the sums.
+(menus, footers and the like, by element or by class name) are left out, and
+link texts outside article and main elements count as no text in the sums. Forms
+lose their controls and labels; the rest of a form is read if it holds an article
+or main element or a surge of its own, as some sites put whole pages in a form.
 Where the main
 text touches an article or main element, it is widened to the whole element.
 """
@@ -18,6 +20,7 @@ from __future__ import annotations
 import html
 import re
 from dataclasses import dataclass, field
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -35,8 +38,9 @@ _TOKEN = re.compile(
 )
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr br input".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_NEVER_MAIN = frozenset("nav footer aside form menu dialog button".split())
+_NEVER_MAIN = frozenset("nav footer aside menu dialog button".split())
 _MAIN = frozenset(("article", "main"))
+_LABELS = frozenset(("label", "legend"))
 #: Class names and ids of what surrounds an article.
 _AROUND = re.compile(
     r"(?:(?:site|page|top|bottom|left|right|user|reader|post|article|social|cookie|google)[-_]?)?"
@@ -48,6 +52,13 @@ _AROUND = re.compile(
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
+@dataclass(eq=False)
+class Form:
+    """A form; marked tells whether it holds an article or main element."""
+
+    marked: bool = False
+
+
 @dataclass
 class Line:
     """The text pieces of one block; linked counts the characters inside links.
@@ -56,6 +67,7 @@ class Line:
     """
 
     element: int = 0
+    form: Form | None = None
     pieces: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -76,9 +88,10 @@ def page_lines(page: str) -> list[Line]:
     """The lines of a page, without the elements that are never part of an article."""
     lines, inside, links, at = [Line()], 0, 0, 0
     element = elements = 0  # the outermost article or main element around, and how many there were
+    form, label = None, False  # the form around, and whether a label of it is open
     skipped, depth = "", 0  # the element being left out, and how many of its name are open
     for token in _TOKEN.finditer(page):
-        if not skipped and token.start() > at:
+        if not skipped and not label and token.start() > at:
             piece = page[at : token.start()]
             lines[-1].pieces.append(piece)
             lines[-1].linked += len(piece) * (links > 0)
@@ -92,27 +105,47 @@ def page_lines(page: str) -> list[Line]:
                 depth += 1 if opens and name not in ("p", "li") else -1
             if depth <= 0 or not opens and name == "body":
                 skipped = ""
-                lines.append(Line(element))
+                lines.append(Line(element, form))
         elif opens and name not in _VOID and not token["attributes"].endswith("/") and _surrounds(name, token["attributes"], inside > 0):
             skipped, depth = name, 1
             if name not in _INLINE:
-                lines.append(Line(element))
+                lines.append(Line(element, form))
         elif name == "br":
             lines[-1].pieces.append("\n")
         elif name == "a":
             links = int(opens)
+        elif form and name in _LABELS:
+            label = opens
         elif name not in _INLINE:
             if name in _MAIN:
                 inside = max(0, inside + (1 if opens else -1))
                 elements += opens and inside == 1
                 element = elements if inside else 0
-            links = 0
-            lines.append(Line(element))
-    if not skipped:
+                if form and opens:
+                    form.marked = True
+            elif name == "form":
+                form = (form or Form()) if opens else None
+            links, label = 0, False
+            lines.append(Line(element, form))
+    if not skipped and not label:
         lines[-1].pieces.append(page[at:])
     return lines
 
 
+def _blocks(lengths: list[int], block_lines: int) -> list[int]:
+    return [sum(lengths[k : k + block_lines]) for k in range(len(lengths))]
+
+
+def _without_forms(lines: list[tuple[Line, str]], block_lines: int, surge_chars: int) -> list[tuple[Line, str]]:
+    """The lines without those of forms that hold neither an article or main element nor a surge."""
+    kept = []
+    for form, group in groupby(lines, lambda pair: pair[0].form):
+        held = list(group)
+        if not form or form.marked or max(_blocks([len(text) - line.linked for line, text in held], block_lines)) >= surge_chars:
+            kept += held
+    return kept
+
+
 def main_text(page: str | None, block_lines: int = BLOCK_LINES, surge_chars: int = SURGE_CHARS) -> str:
     """The main text of a page, its blocks apart by an empty line; empty for null or a page without one.
 
@@ -121,10 +154,11 @@ def main_text(page: str | None, block_lines: int = BLOCK_LINES, surge_chars: int
     page with only short texts keeps them; if all text is linked, links count too.
     """
     lines = [(line, text) for line in page_lines(page or "") if (text := line.text())]
+    lines = _without_forms(lines, block_lines, surge_chars) or lines
     lengths = [len(text) if line.element else max(0, len(text) - line.linked) for line, text in lines]
     if not any(lengths):
         lengths = [len(text) for _, text in lines]
-    blocks = [sum(lengths[k : k + block_lines]) for k in range(len(lengths))]
+    blocks = _blocks(lengths, block_lines)
     surge = surge_chars if max(blocks, default=0) >= surge_chars else 1
     surges = [k for k, block in enumerate(blocks) if block >= surge]
     if not surges:
