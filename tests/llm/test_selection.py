@@ -35,16 +35,25 @@ def test_each_source_gives_its_budget_to_the_word(docs, rows):
     assert len({round(t / weights[s], 6) for s, t in free.items()}) == 1
 
 
-def test_a_mix_repeats_documents_and_cuts_the_last(docs, rows):
+def test_a_mix_repeats_documents_and_keeps_each_whole(docs, rows):
     mixed = mixing.mixed_documents(docs, range_rows=20)
     assert mixed.columns == docs.columns
-    texts = {doc_id: text or "" for doc_id, text, _ in rows}
-    words = Counter()
+    texts = {doc_id: text for doc_id, text, _ in rows}
+    copies = Counter()
     for row in mixed.collect():
-        assert texts[row["doc_id"]].startswith(row["text"])
-        words[row["doc_id"]] += len(WORD.findall(row["text"]))
-    sized = mixing.mix_sources(docs.withColumn("size", word_count(F.col("text"))), range_rows=20)
-    assert words == Counter({r["doc_id"]: r["taken"] for r in sized.collect() if r["taken"]})
+        assert row["text"] == texts[row["doc_id"]]
+        copies[row["doc_id"]] += 1
+    sources = defaultdict(list)
+    for row in mixing.mix_sources(docs.withColumn("size", word_count(F.col("text"))), range_rows=20).collect():
+        sources[row["source"]].append(row)
+    in_part = 0
+    for found in sources.values():
+        border = [r["size"] for r in found if r["size"] and r["taken"] % r["size"]]
+        assert len(border) <= 1
+        in_part += len(border)
+        assert all(abs(copies[r["doc_id"]] * r["size"] - r["taken"]) <= r["size"] / 2 for r in found)
+        assert abs(sum(copies[r["doc_id"]] * r["size"] for r in found) - found[0]["target"]) <= 0.5 + sum(border) / 2
+    assert in_part
     assert mixing.mixed_documents(docs.limit(0)).count() == 0
 
 

@@ -90,15 +90,15 @@ def _taken(size: Column, before: Column, source_size: Column, budget: Column) ->
 
 
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
-    """The documents of the mix: each as often as it is taken, the last time perhaps only its first words.
+    """The documents of the mix, each as often as it is taken, always whole.
 
     Takes and returns a table with doc_id, text and source; settings are those
-    of mix_sources. Documents without words are no part of a mix of words and
-    go. Extra columns stay.
+    of mix_sources. The document at the end of a source's budget is taken once
+    more if that ends nearer to the budget than leaving it out, or as near.
+    Documents without words are no part of a mix of words and go. Extra columns
+    stay.
     """
     columns = docs.columns
     taken = mix_sources(docs.withColumn("size", word_count(F.col("text"))), **settings).where("taken > 0")
-    left = F.col("taken") - F.col("_epoch") * F.col("size")
-    words = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0)), 1, left.cast("int")), "")
-    repeated = taken.withColumn("_epoch", F.explode(F.sequence(F.lit(0), F.floor((F.col("taken") - 1) / F.col("size")).cast("int"))))
-    return repeated.withColumn("text", F.when(left >= F.col("size"), F.col("text")).otherwise(words)).select(*columns)
+    copies = F.round(F.col("taken") / F.col("size")).cast("int")
+    return taken.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies))).select(*columns)
