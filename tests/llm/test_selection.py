@@ -146,6 +146,15 @@ def test_languages_of_documents_not_seen_before(spark, data_root):
     assert told.where("lang = told").count() >= 0.97 * told.count()
 
 
+def test_repeated_documents_count_once_in_the_sample(spark, monkeypatch):
+    made = [(k % 4, f"text {k % 4}", "en") for k in range(80)] + [(9, None, "de"), (9, "ein text", "de")]
+    labelled = spark.createDataFrame(made, "doc_id long, text string, lang string")
+    monkeypatch.setattr(language, "fit", lambda texts, languages, landmarks: list(zip(languages, texts)))
+    sample = language.learn(labelled, texts_per_language=3)
+    assert len(set(sample)) == len(sample) == 4
+    assert Counter(lang for lang, _ in sample) == {"en": 3, "de": 1}
+
+
 def test_texts_without_letters_have_no_language(docs, rows):
     labelled = docs.withColumn("lang", F.when(F.col("source") == "s1", "de").otherwise("en"))
     kept = language.in_known_language(docs, language.learn(labelled))

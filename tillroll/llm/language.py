@@ -124,12 +124,15 @@ def learn(labelled: DataFrame, texts_per_language: int = FITTED, landmarks: int
     """Fit a model to a sample of labelled, the rows of each lang with the smallest hash of their doc_id.
 
     labelled needs doc_id, text and lang. Rows without a lang, or whose text
-    has no letter, are left out. At most texts_per_language texts of each
+    has no letter, are left out. Of rows with the same doc_id and lang, the one
+    with the smallest text counts. At most texts_per_language texts of each
     language come to the driver.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("doc_id", "lang").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= texts_per_language)
-    rows = labelled.join(F.broadcast(chosen.select("doc_id", "lang", "rank")), ["doc_id", "lang"]).select("text", "lang", "rank").toPandas().sort_values(["rank", "lang", "text"])
+    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    chosen = usable.select("doc_id", "lang").distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= texts_per_language)
+    texts = usable.join(F.broadcast(chosen), ["doc_id", "lang"]).groupBy("lang", "rank").agg(F.min("text").alias("text"))
+    rows = texts.toPandas().sort_values(["rank", "lang"])
     return fit(rows["text"].tolist(), rows["lang"].tolist(), landmarks)
 
 
