@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import fingerprints, language, main_text, mixing, piece_tokens, sharding, simhash, token_files, top_k
+from tillroll.llm import fingerprints, language, main_text, mixing, piece_tokens, repeated_passages, sharding, simhash, token_files, top_k
 from tillroll.llm.shared import read_table, staged, word_count
 from tillroll.session import output_root
 
@@ -118,3 +118,10 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The SimHash fingerprint of every document and the smallest id of its group of near duplicates."""
     found = simhash.near_duplicates(read_table(spark, folder, "documents"))
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages of 50 bytes or more that an earlier one has too."""
+    found = repeated_passages.without_repeats(read_table(spark, folder, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
