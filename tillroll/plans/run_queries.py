@@ -20,7 +20,7 @@ from tillroll.operators.ledger import pending_rows as _pending_rows
 from tillroll.plans import publish
 from tillroll.plans.cleaned import CleanedFeed
 from tillroll.plans.feed_queries import clean_table, clean_transactions
-from tillroll.plans.weekly_job import JobStopped, Layout, ingest_weekly_batches as _ingest, latest_status, seed_ledger
+from tillroll.plans.weekly_job import JobStopped, Layout, ingest_weekly_batches as _ingest, latest_status, seed_finished_weeks, seed_ledger
 from tillroll.schema import DEFAULT_MIN_CONFIDENCE, DEFAULT_MIN_PAIR_COUNT, SUCCESS
 from tillroll.session import output_root
 from tillroll.sinks.files import export_csv, export_csv_by_batch, read_csv
@@ -58,8 +58,10 @@ def reconcile_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _job_layout(spark: SparkSession, data_dir: str, name: str) -> Layout:
+    """A new folder for a job, with the ledger and the finished weeks that earlier runs left."""
     layout = Layout(output_root(spark, name))
     seed_ledger(spark, read_folder_ledger(spark, data_dir), layout)
+    seed_finished_weeks(spark, read_order_feed(spark, data_dir), layout)
     return layout
 
 

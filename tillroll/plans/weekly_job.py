@@ -110,6 +110,18 @@ def seed_ledger(spark: SparkSession, events: DataFrame, layout: Layout) -> None:
         events.select(*[f.name for f in LEDGER_SCHEMA.fields]).write.mode("append").parquet(layout.ledger)
 
 
+def seed_finished_weeks(spark: SparkSession, feed: DataFrame, layout: Layout) -> None:
+    """Load the weeks of ``feed`` that the ledger calls finished, as their earlier runs left them.
+
+    New weeks are evaluated against them, and the history covers them. Their
+    reports were published then and are not made again.
+    """
+    # One row per weekly batch id: a short list.
+    finished = [r["batch_id"] for r in latest_status(spark, layout).where(F.col("status") == SUCCESS).select("batch_id").collect()]
+    tagged = cleaning.tag_batch_id(feed).where(F.col("batch_id").isin(finished))
+    write_batches(CleanedFeed(tagged, tagged=True).clean, layout.transactions)
+
+
 def append_events(spark: SparkSession, layout: Layout, rows: list[tuple]) -> None:
     if rows:
         spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(layout.ledger)
@@ -154,13 +166,15 @@ def ingest_weekly_batches(
     min_confidence: float = DEFAULT_MIN_CONFIDENCE,
     stop_after: str | None = None,
     table: str | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Process the pending batches of ``feed`` and return one summary row per batch.
 
     ``path`` keeps only records of files equal to it or below it; ``reasons``
     keeps only pending batches with those reasons ('new', 'failed',
     'running'). ``stop_after`` names a step after which the run raises
-    JobStopped, as a stop at that point would leave it.
+    JobStopped, as a stop at that point would leave it. ``run_id`` names the
+    folder (see Layout.stage) where the classified records stay.
     """
     if stop_after is not None and stop_after not in STOP_POINTS:
         raise ValueError(f"stop_after must be one of {STOP_POINTS}")
@@ -186,7 +200,7 @@ def ingest_weekly_batches(
         _rebuild_missing_reports(spark, layout, status, min_pair_count, min_confidence)
         return spark.createDataFrame([], SUMMARY_SCHEMA)
 
-    run_id = uuid.uuid4().hex[:12]
+    run_id = run_id or uuid.uuid4().hex[:12]
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     max_seq = events.agg(F.max("seq")).first()[0] or 0
     batches = [r["batch_id"] for r in todo]
@@ -259,7 +273,6 @@ def ingest_weekly_batches(
 
     _step(spark, "publish reports")
     rule_counts = publish_reports(spark, layout, passing, status, min_pair_count, min_confidence)
-    _rebuild_missing_reports(spark, layout, status, min_pair_count, min_confidence)
     _stop(stop_after, "reported")
 
     _step(spark, "record run results")
