@@ -1,20 +1,23 @@
 """Cleaning, loading and weekly figures kept up to date while feed records stream in.
 
-Feed records arrive as Parquet files in a folder. A Structured Streaming
-query reads them and, for every micro-batch, ``foreachBatch``
-
-1. normalises and validates the new records and stages them, with their
-   validity, score and rule breaks, in a folder named for the micro-batch;
-2. for each week the micro-batch touched, re-derives from all staged
-   records of that week the clean rows, the invalid and duplicate
-   quarantines, the row accounting and the weekly trend line, and replaces
-   those weeks' output folders.
-
-A late record that wins deduplication therefore replaces the earlier
-winner of its week. Progress lives in the stream checkpoint; staging is
-keyed by the micro-batch id and every output replaces whole weeks, so a
-micro-batch retried after a failure writes the same files again, and a
-restart from the checkpoint neither loses nor repeats a record.
+Feed records arrive as Parquet files in a folder. Two Structured Streaming
+queries read them, and what a micro-batch costs follows from its new records
+alone:
+
+- *records* stages the new records, normalised, with their validity and the
+  rules each broke, in a folder named for the micro-batch;
+- *winners* keeps the best record of each week and transaction in Spark's
+  state store. New records are merged with it, and only the transactions they
+  belong to are written to a log.
+
+``publish_weeks`` then brings the outputs of the weeks with new records up to
+date: the clean table, both quarantines, the row accounting and the weekly
+trend. Its cost follows from the size of these weeks; it runs once after any
+number of micro-batches. A late record that wins replaces the earlier winner.
+
+Progress and winners live in the stream checkpoints, logs are keyed by the
+micro-batch, and every output replaces whole weeks. So a restart neither loses
+nor repeats a record, and what a stop interrupted is written again.
 """
 
 from __future__ import annotations
@@ -28,7 +31,7 @@ from tillroll.operators import cleaning, trends
 from tillroll.operators.accounting import record_accounting
 from tillroll.schema import CLEAN_COLUMNS, RAW_SCHEMA, TEXT_FIELDS
 from tillroll.session import output_root
-from tillroll.sinks.files import is_directory, write_batches
+from tillroll.sinks.files import is_directory, list_partitions, write_batches
 from tillroll.sinks.warehouse import read_table
 from tillroll.sources.tables import table_path
 
@@ -45,6 +48,14 @@ class StreamLayout:
     def stage(self) -> str:
         return f"{self.root}/_stage"
 
+    @property
+    def winners(self) -> str:
+        return f"{self.root}/_winners"
+
+    def published(self, log: str) -> str:
+        """Folder names below it tell up to which micro-batch a log is published."""
+        return f"{self.root}/_published/{log.rsplit('/', 1)[1]}"
+
     @property
     def transactions(self) -> str:
         return f"{self.root}/transactions"
@@ -84,43 +95,53 @@ def _stage_rows(records: DataFrame) -> DataFrame:
     return scored.select(*STAGE_COLUMNS[:-2], reasons.alias("reject_reasons"), "is_header")
 
 
-def _refresh_weeks(spark: SparkSession, layout: StreamLayout, weeks: list[str]) -> None:
-    """Re-derive every output of ``weeks`` from all their staged records."""
-    staged = spark.read.parquet(layout.stage).where(F.col("batch_id").isin(weeks))
-    rows = staged.where(~F.col("is_header"))
-    best = cleaning.best_records(rows)
-    clean = cleaning.cast_clean_records(best)
-    invalid = rows.where(~F.col("is_valid")).select("file_path", "line_no", "batch_id", *TEXT_FIELDS, "reject_reasons")
-    valid = rows.where("is_valid")
-    duplicates = cleaning.losing_records(valid, best).select("file_path", "line_no", "batch_id", *TEXT_FIELDS)
-    raw = staged.groupBy("batch_id").agg(F.count_if(~F.col("is_header")).alias("raw_records"))
-    # One row per touched week: which weeks have no invalid or no duplicate rows now.
-    per_week = rows.groupBy("batch_id").agg(
-        F.count_if(~F.col("is_valid")).alias("invalid"), F.count_if(F.col("is_valid")).alias("valid")
-    )
-    winners = best.groupBy("batch_id").agg(F.count(F.lit(1)).alias("won"))
-    stats = per_week.join(winners, "batch_id", "left").collect()
-    no_invalid = [r["batch_id"] for r in stats if r["invalid"] == 0]
-    no_duplicates = [r["batch_id"] for r in stats if r["valid"] - (r["won"] or 0) == 0]
-    write_batches(clean.select(*CLEAN_COLUMNS), layout.transactions)
-    write_batches(invalid, layout.invalid, empty_batches=no_invalid)
-    write_batches(duplicates, layout.duplicates, empty_batches=no_duplicates)
-    loaded = read_table(spark, layout.transactions).where(F.col("batch_id").isin(weeks))
-    counted_invalid = spark.read.schema(invalid.schema).parquet(layout.invalid).where(F.col("batch_id").isin(weeks))
-    counted_dups = spark.read.schema(duplicates.schema).parquet(layout.duplicates).where(F.col("batch_id").isin(weeks))
-    write_batches(record_accounting(raw, loaded, counted_invalid, counted_dups), layout.accounting)
-    write_batches(trends.weekly_trend(loaded), layout.trend)
-
-
-def process_micro_batch(spark: SparkSession, layout: StreamLayout, records: DataFrame, batch_id: int) -> None:
-    """Stage one micro-batch and refresh the weeks it touched."""
-    staged_path = f"{layout.stage}/epoch={batch_id}"
-    staged = _stage_rows(records)
-    staged.write.mode("overwrite").partitionBy("batch_id").parquet(staged_path)
-    # One row per week touched: a short list.
-    weeks = [r["batch_id"] for r in spark.read.schema(staged.schema).parquet(staged_path).select("batch_id").distinct().collect()]
+def best_so_far(valid: DataFrame) -> DataFrame:
+    """The best record of each week and transaction, as one value that later records can be compared with."""
+    record = F.struct((-F.col("quality_score")).alias("rank"), "file_path", "line_no", *[c for c in TEXT_FIELDS if c != "transaction_id"])
+    return valid.groupBy(*cleaning.DEDUP_KEY).agg(F.min(record).alias("best"))
+
+
+def _write_log(df: DataFrame, log: str, epoch: int) -> None:
+    df.write.mode("overwrite").partitionBy("batch_id").parquet(f"{log}/epoch={epoch}")
+
+
+def _new_weeks(spark: SparkSession, layout: StreamLayout) -> tuple[set[str], dict[str, int]]:
+    """Weeks with micro-batches that are not published yet, by folder names alone, and the last micro-batch of each log."""
+    weeks, last = set(), {}
+    for log in (layout.stage, layout.winners):
+        done = max(map(int, list_partitions(spark, layout.published(log), "epoch")), default=-1)
+        epochs = [e for e in map(int, list_partitions(spark, log, "epoch")) if e > done]
+        weeks.update(w for e in epochs for w in list_partitions(spark, f"{log}/epoch={e}"))
+        if epochs:
+            last[log] = max(epochs)
+    return weeks, last
+
+
+def publish_weeks(spark: SparkSession, layout: StreamLayout) -> list[str]:
+    """Bring every output of the weeks with new records up to date; returns these weeks."""
+    found, last = _new_weeks(spark, layout)
+    weeks = sorted(found)
     if weeks:
-        _refresh_weeks(spark, layout, sorted(weeks))
+        staged = spark.read.parquet(layout.stage).where(F.col("batch_id").isin(weeks))
+        rows = staged.where(~F.col("is_header"))
+        log = best_so_far(rows.where("is_valid"))
+        if list_partitions(spark, layout.winners, "epoch"):  # else that query has not begun yet
+            log = spark.read.schema(log.schema).parquet(layout.winners).where(F.col("batch_id").isin(weeks))
+        best = log.groupBy(*cleaning.DEDUP_KEY).agg(F.min("best").alias("best")).select(*cleaning.DEDUP_KEY, "best.*")
+        clean = cleaning.cast_clean_records(best)
+        invalid = rows.where(~F.col("is_valid")).select("file_path", "line_no", "batch_id", *TEXT_FIELDS, "reject_reasons")
+        duplicates = cleaning.losing_records(rows.where("is_valid"), best).select("file_path", "line_no", "batch_id", *TEXT_FIELDS)
+        write_batches(clean.select(*CLEAN_COLUMNS), layout.transactions)
+        write_batches(invalid, layout.invalid)
+        write_batches(duplicates, layout.duplicates)
+        raw = staged.groupBy("batch_id").agg(F.count_if(~F.col("is_header")).alias("raw_records"))
+        loaded = read_table(spark, layout.transactions).where(F.col("batch_id").isin(weeks))
+        counted = [spark.read.schema(df.schema).parquet(path).where(F.col("batch_id").isin(weeks)) for df, path in ((invalid, layout.invalid), (duplicates, layout.duplicates))]
+        write_batches(record_accounting(raw, loaded, *counted), layout.accounting)
+        write_batches(trends.weekly_trend(loaded), layout.trend)
+    for log, epoch in last.items():
+        spark.range(0).write.mode("overwrite").parquet(f"{layout.published(log)}/epoch={epoch}")
+    return weeks
 
 
 def run_feed_stream(
@@ -129,12 +150,13 @@ def run_feed_stream(
     layout: StreamLayout,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-):
-    """Start the stream over the Parquet feed files at ``source``.
+) -> list:
+    """Start the two queries over the Parquet feed files at ``source``; returns them.
 
-    With ``available_now`` the query processes what is there, in as many
-    micro-batches as ``max_files_per_trigger`` makes, and stops; otherwise it
-    keeps running and the caller owns the returned query.
+    With ``available_now`` they process what is there, in as many
+    micro-batches as ``max_files_per_trigger`` makes, and the outputs are
+    published. Otherwise the queries keep running, and the caller owns them
+    and calls publish_weeks whenever the outputs should be current.
     """
     reader = spark.readStream.schema(RAW_SCHEMA)
     if not is_directory(spark, source):
@@ -144,16 +166,17 @@ def run_feed_stream(
         source = f"{folder}/{{{name}}}"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source)
-    writer = (
-        stream.writeStream.foreachBatch(lambda df, epoch: process_micro_batch(spark, layout, df, epoch))
-        .option("checkpointLocation", layout.checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    query = writer.start()
+    records = _stage_rows(reader.parquet(source))
+    queries = []
+    for name, df, log, mode in (("records", records, layout.stage, "append"), ("winners", best_so_far(records.where("is_valid")), layout.winners, "update")):
+        writer = df.writeStream.queryName(f"feed {name}").outputMode(mode).option("checkpointLocation", f"{layout.checkpoint}/{name}")
+        writer = writer.foreachBatch(lambda rows, epoch, log=log: _write_log(rows, log, epoch))
+        queries.append((writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start())
     if available_now:
-        query.awaitTermination()
-    return query
+        for query in queries:
+            query.awaitTermination()
+        publish_weeks(spark, layout)
+    return queries
 
 
 def _streamed(spark: SparkSession, data_dir: str, name: str) -> StreamLayout:
