@@ -41,7 +41,7 @@ def test_a_mix_repeats_documents_and_keeps_each_whole(docs, rows):
     texts = {doc_id: text for doc_id, text, _ in rows}
     copies = Counter()
     for row in mixed.collect():
-        assert row["text"] == texts[row["doc_id"]]
+        assert (row["text"], row["shard"], row["taken"]) == (texts[row["doc_id"]], "kept", 1)
         copies[row["doc_id"]] += 1
     sources = defaultdict(list)
     for row in mixing.mix_sources(docs.withColumn("size", word_count(F.col("text"))), range_rows=20).collect():

@@ -12,13 +12,21 @@ link texts outside article and main elements count as no text in the sums. Forms
 lose their controls and labels; the rest of a form is read if it holds an article
 or main element or a surge of its own, as some sites put whole pages in a form.
 Where the main
-text touches an article or main element, it is widened to the whole element.
+text touches an article or main element, it is widened to the whole element;
+elsewhere a title before it, with the short lines between, belongs to it.
+
+Class names are only a hint: an article or main element is never left out for
+its own, and if a page has no surge otherwise, the element with the most text
+among those left out for their class names is read after all. An element
+without its end tag is left out up to the end of its parent, or to the next
+article or main element.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from itertools import groupby
 
@@ -41,12 +49,17 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _NEVER_MAIN = frozenset("nav footer aside menu dialog button".split())
 _MAIN = frozenset(("article", "main"))
 _LABELS = frozenset(("label", "legend"))
+_HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+#: Elements that often lack an end tag, or have one too many.
+_LOOSE = frozenset("p li dt dd tr td th thead tbody tfoot option".split())
+#: Class names of a reader's comment, which may be an article element of its own.
+_COMMENT = re.compile(r"""\b(?:class|id)\s*=\s*["']?[^"'>]*\b(?:comment|reply)\b""", re.I)
 #: Class names and ids of what surrounds an article.
 _AROUND = re.compile(
     r"(?:(?:site|page|top|bottom|left|right|user|reader|post|article|social|cookie|google)[-_]?)?"
     r"(?:nav|navbar|navigation|menu|footer|sidebar|ads?|advert|adverts|advertisement|adsense|banner|promo|sponsor|sponsored|cookies?|consent|gdpr|notice|popup|modal|overlay"
     r"|newsletter|subscribe|signup|login|search|breadcrumbs?|share|sharing|social|related|recommended|pagination|pager|widget|comments?|disqus|respond|replies)"
-    r"(?:[-_](?:bar|box|list|area|section|container|wrapper|links|form|block|unit|slot|thread|content|inner|message|\d+))*",
+    r"(?:[-_]?(?:bar|box|list|area|section|container|wrapper|links|form|block|unit|slot|thread|content|inner|message|\d+))*",
     re.I,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -68,6 +81,7 @@ class Line:
 
     element: int = 0
     form: Form | None = None
+    heading: bool = False
     pieces: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -75,23 +89,59 @@ class Line:
         return " ".join(html.unescape("".join(self.pieces)).split())
 
 
-def _surrounds(name: str, attributes: str, inside: bool) -> bool:
-    """Whether an element is never part of an article."""
+def _surrounds(name: str, attributes: str, inside: bool) -> str:
+    """'element' or 'class' if an element is never part of an article by that; else ''."""
     if name in _NEVER_MAIN or name == "header" and not inside:
-        return True
-    if name in ("html", "body", "main") or not attributes:
-        return False
-    return any(_AROUND.fullmatch(word) for found in _NAMES.findall(attributes) for word in "".join(found).split())
+        return "element"
+    if name in _MAIN:
+        return "element" if inside and _COMMENT.search(attributes) else ""
+    if name in ("html", "body") or not attributes:
+        return ""
+    return "class" if any(_AROUND.fullmatch(word) for found in _NAMES.findall(attributes) for word in "".join(found).split()) else ""
+
+
+@dataclass
+class Skipped:
+    """An element being left out: its name, how many of that name are open, and the other elements open in it."""
+
+    name: str
+    at: int
+    by_class: bool
+    closed: bool  # whether an end tag of its name follows at all
+    depth: int = 1
+    open: Counter = field(default_factory=Counter)
+    chars: int = 0
+    links: bool = False
+
+    def ends_at(self, name: str, opens: bool, around: Counter) -> str:
+        """'inside' if the element ends with this tag, 'before' if it ended before it, else ''."""
+        if name == self.name:
+            self.depth += 1 if opens and name not in _LOOSE else -1
+            return "" if self.depth > 0 else "inside"
+        if opens:
+            self.open[name] += 1
+            return "before" if name in _MAIN and not self.closed else ""
+        if self.open[name]:
+            self.open[name] -= 1
+            return ""
+        return "before" if around[name] > 0 and name not in _LOOSE and name not in _INLINE else ""
 
 
-def page_lines(page: str) -> list[Line]:
-    """The lines of a page, without the elements that are never part of an article."""
+def page_lines(page: str, read: frozenset[int] = frozenset()) -> tuple[list[Line], list[Skipped]]:
+    """The lines of a page, without the elements that are never part of an article; and those left out for their class.
+
+    Elements that begin at the places in ``read`` are not left out.
+    """
     lines, inside, links, at = [Line()], 0, 0, 0
     element = elements = 0  # the outermost article or main element around, and how many there were
     form, label = None, False  # the form around, and whether a label of it is open
-    skipped, depth = "", 0  # the element being left out, and how many of its name are open
-    for token in _TOKEN.finditer(page):
-        if not skipped and not label and token.start() > at:
+    skipped, by_class = None, []
+    tokens = list(_TOKEN.finditer(page))
+    around, ends = Counter(), Counter(t["name"].lower() for t in tokens if t["end"])  # elements that are open; end tags to come
+    for token in tokens:
+        if skipped:
+            skipped.chars += 0 if skipped.links else len(page[at : token.start()].strip())
+        elif not label and token.start() > at:
             piece = page[at : token.start()]
             lines[-1].pieces.append(piece)
             lines[-1].linked += len(piece) * (links > 0)
@@ -100,17 +150,27 @@ def page_lines(page: str) -> list[Line]:
         if not name:
             continue
         opens = not token["end"]
+        whole = name in _VOID or token["attributes"].endswith("/")
+        ends[name] -= not opens
         if skipped:
-            if name == skipped:
-                depth += 1 if opens and name not in ("p", "li") else -1
-            if depth <= 0 or not opens and name == "body":
-                skipped = ""
-                lines.append(Line(element, form))
-        elif opens and name not in _VOID and not token["attributes"].endswith("/") and _surrounds(name, token["attributes"], inside > 0):
-            skipped, depth = name, 1
+            skipped.links = opens if name == "a" else skipped.links
+            ended = not whole and skipped.ends_at(name, opens, around)
+            if not ended:
+                continue
+            skipped = None
+            lines.append(Line(element, form))
+            if ended == "inside":
+                continue
+        why = opens and not whole and token.start() not in read and _surrounds(name, token["attributes"], inside > 0)
+        if why:
+            skipped = Skipped(name, token.start(), why == "class", ends[name] > 0)
+            by_class += [skipped] * skipped.by_class
             if name not in _INLINE:
                 lines.append(Line(element, form))
-        elif name == "br":
+            continue
+        if not whole:
+            around[name] += 1 if opens else -(around[name] > 0)
+        if name == "br":
             lines[-1].pieces.append("\n")
         elif name == "a":
             links = int(opens)
@@ -126,10 +186,12 @@ def page_lines(page: str) -> list[Line]:
             elif name == "form":
                 form = (form or Form()) if opens else None
             links, label = 0, False
-            lines.append(Line(element, form))
-    if not skipped and not label:
+            lines.append(Line(element, form, opens and name in _HEADINGS))
+    if skipped:
+        skipped.chars += len(page[at:].strip())
+    elif not label:
         lines[-1].pieces.append(page[at:])
-    return lines
+    return lines, by_class
 
 
 def _blocks(lengths: list[int], block_lines: int) -> list[int]:
@@ -153,9 +215,17 @@ def main_text(page: str | None, block_lines: int = BLOCK_LINES, surge_chars: int
     decoded. If no line block reaches surge_chars, any text counts as a surge, so a
     page with only short texts keeps them; if all text is linked, links count too.
     """
-    lines = [(line, text) for line in page_lines(page or "") if (text := line.text())]
-    lines = _without_forms(lines, block_lines, surge_chars) or lines
-    lengths = [len(text) if line.element else max(0, len(text) - line.linked) for line, text in lines]
+    read: frozenset[int] = frozenset()
+    while True:
+        found, skipped = page_lines(page or "", read)
+        lines = [(line, text) for line in found if (text := line.text())]
+        lines = _without_forms(lines, block_lines, surge_chars) or lines
+        lengths = [len(text) if line.element else max(0, len(text) - line.linked) for line, text in lines]
+        longest = max(skipped, key=lambda one: one.chars, default=None)
+        enough = any(line.element for line, _ in lines) or max(_blocks(lengths, block_lines), default=0) >= surge_chars
+        if enough or not longest or longest.chars < surge_chars:
+            break
+        read |= {longest.at}
     if not any(lengths):
         lengths = [len(text) for _, text in lines]
     blocks = _blocks(lengths, block_lines)
@@ -168,6 +238,10 @@ def main_text(page: str | None, block_lines: int = BLOCK_LINES, surge_chars: int
         first += 1
     while end < len(blocks) and blocks[end]:
         end += 1
+    above = first
+    while above and lengths[above - 1]:
+        above -= 1
+    first = next((k for k in range(above, first) if lines[k][0].heading), first)
     touched = {line.element for line, _ in lines[first:end]} - {0}
     return "\n\n".join(text for k, (line, text) in enumerate(lines) if first <= k < end or line.element in touched)
 

@@ -96,9 +96,9 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     of mix_sources. The document at the end of a source's budget is taken once
     more if that ends nearer to the budget than leaving it out, or as near.
     Documents without words are no part of a mix of words and go. Extra columns
-    stay.
+    stay as they are, whatever their names.
     """
-    columns = docs.columns
-    taken = mix_sources(docs.withColumn("size", word_count(F.col("text"))), **settings).where("taken > 0")
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.struct("*").alias("document"))
+    taken = mix_sources(sized, **settings).where("taken > 0")
     copies = F.round(F.col("taken") / F.col("size")).cast("int")
-    return taken.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies))).select(*columns)
+    return taken.select("document", F.explode(F.array_repeat(F.lit(0), copies))).select("document.*")
