@@ -6,8 +6,9 @@ from decimal import ROUND_HALF_UP, Decimal
 
 from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from tillroll.functions.numbers import money_sum, ratio_half_up
+from tillroll.functions.numbers import average_half_up, exact_sum, money_sum, ratio_half_up, round_half_up
 
 
 def expected_ratio(n: int, d: int, places: int, scale: int) -> float:
@@ -47,3 +48,10 @@ def test_money_sum_does_not_depend_on_order(spark):
     a = df.repartition(7).agg(money_sum("x")).first()[0]
     b = df.coalesce(1).agg(money_sum("x")).first()[0]
     assert a == b == float(sum(Decimal(str(v)) for v in values).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+
+
+def test_amounts_with_many_decimals_are_rounded_once(spark):
+    """1.0049999 is below the half, and amounts of 10^16 and more still count."""
+    rows = spark.createDataFrame([("a", 1.0049999), ("b", 1.005), ("c", 3e17), ("c", 1.0)], "k string, x double").groupBy("k").agg(exact_sum("x").alias("s"), F.count("*").alias("n"))
+    found = {r["k"]: (r["total"], r["average"]) for r in rows.select("k", round_half_up(F.col("s"), 2).alias("total"), average_half_up(F.col("s"), F.col("n"), 2).alias("average")).collect()}
+    assert found == {"a": (1.0, 1.0), "b": (1.01, 1.01), "c": (3e17, 1.5e17)}

@@ -1,7 +1,7 @@
 """Exact money sums and half-up rounding.
 
 Doubles summed in different orders give different last digits, so money is
-summed as decimals with six places and rounded once. Ratios are divided as
+summed as decimals with twelve places and rounded once. Ratios are divided as
 decimals too, which Spark rounds half up.
 """
 
@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Amounts below 10^22 are summed exactly, 10^16 of them at least; larger ones as doubles.
-AMOUNT = "decimal(28,6)"
+# Amounts below 10^16 are summed exactly, 10^10 of them at least; larger ones as doubles.
+AMOUNT = "decimal(28,12)"
 # Numbers that a ratio is worked out from in exact integers.
 EXACT = "decimal(24,6)"
 
@@ -37,7 +37,12 @@ def round_half_up(total: Column, places: int) -> Column:
 def average_half_up(total: Column, count: Column, places: int) -> Column:
     """An exact_sum divided by a count, rounded half up, as a double; 0 for no count."""
     large = F.when(count > 0, (total["large"] + F.coalesce(total["exact"].cast("double"), F.lit(0.0))) / count).otherwise(0.0)
-    return F.when(total["large"].isNull(), ratio_half_up(total["exact"], count, places)).otherwise(large)
+    return F.when(total["large"].isNull(), ratio_half_up(_cut(total["exact"]), count, places)).otherwise(large)
+
+
+def _cut(total: Column) -> Column:
+    """A sum without its digits below a millionth, which can't lift a ratio over a half."""
+    return total - total % F.lit("0.000001").cast("decimal(7,6)")
 
 
 def _units(col: Column) -> Column:

@@ -87,28 +87,31 @@ def weekly_report_counts(spark: SparkSession, root: str, batches: Iterable[str]
     return out
 
 
-def history_frames(tx: DataFrame) -> dict[str, tuple[DataFrame, list, list[str]]]:
-    growth = trends.week_over_week(trends.weekly_trend(tx))
-    return {
-        "weekly_trend": (growth, ["batch_id"], ["sales", "avg_order_value"]),
-        "historical_category_trend": (trends.category_trend(tx), ["batch_id", "-sales", "category"], ["sales"]),
-        "historical_totals": (trends.historical_totals(tx), [], ["total_sales", "overall_aov"]),
-    }
+def publish_historical_reports(tx: DataFrame, root: str, names: Iterable[str] = HISTORY_REPORTS) -> dict[str, int]:
+    """Rebuild the named history reports over every loaded batch; returns rows written per report."""
+    return publish_history(trends.weekly_trend(tx), trends.category_trend(tx), trends.historical_totals(tx), root, names)
 
 
-def publish_historical_reports(tx: DataFrame, root: str, names: Iterable[str] = HISTORY_REPORTS) -> dict[str, int]:
-    """Rebuild the named history reports over every loaded batch; returns rows written per report.
+def publish_history(
+    weekly: DataFrame, categories: DataFrame, totals: DataFrame, root: str, names: Iterable[str] = HISTORY_REPORTS
+) -> dict[str, int]:
+    """Write the named history reports from their figures; returns rows written per report.
 
     They have one row per batch (or per batch and category), so each is one file.
     """
-    spark = tx.sparkSession
+    spark = weekly.sparkSession
+    history_frames = {
+        "weekly_trend": (trends.week_over_week(weekly), ["batch_id"], ["sales", "avg_order_value"]),
+        "historical_category_trend": (categories, ["batch_id", "-sales", "category"], ["sales"]),
+        "historical_totals": (totals, [], ["total_sales", "overall_aov"]),
+    }
 
     def publish_one(name: str, df: DataFrame, order: list, money: list[str]) -> int:
         path = f"{root}/history/{name}"
         export_csv(df, path, order, money)
         return spark.read.options(**CSV_OPTIONS, multiLine=True).csv(path).count()
 
-    frames = [(name, frame) for name, frame in history_frames(tx).items() if name in names]
+    frames = [(name, frame) for name, frame in history_frames.items() if name in names]
     written = run_together([(lambda n=n, f=f: publish_one(n, *f)) for n, f in frames])
     return {name: count for (name, _), count in zip(frames, written)}
 

@@ -36,6 +36,7 @@ from tillroll.operators.ledger import batch_status, pending_batches, pending_row
 from tillroll.plans import publish
 from tillroll.plans.cleaned import CleanedFeed
 from tillroll.plans.concurrent import run_together
+from tillroll.plans.history import History
 from tillroll.schema import (
     DEFAULT_MIN_CONFIDENCE,
     DEFAULT_MIN_PAIR_COUNT,
@@ -80,6 +81,10 @@ class Layout:
     def ledger(self) -> str:
         return f"{self.root}/run_ledger"
 
+    @property
+    def history(self) -> str:
+        return f"{self.root}/history"
+
     @property
     def reports(self) -> str:
         return f"{self.root}/reports"
@@ -263,7 +268,11 @@ def ingest_weekly_batches(
     _step(spark, "load table partitions")
     clean_rows = cleaning.cast_clean_records(staged.where((F.col("fate") == "clean") & F.col("batch_id").isin(passing)))
     # What an earlier run left of a batch that fails now goes too.
-    load_partitions(spark, clean_rows, table, layout.transactions, empty_batches=[b for b in batches if b not in passing])
+    failing = [b for b in batches if b not in passing]
+    load_partitions(spark, clean_rows, table, layout.transactions, empty_batches=failing)
+    history = History(spark, layout.history)
+    if gone := history.weeks().intersection(failing):
+        history.update(read_table(spark, layout.transactions), gone)
     if passing:
         in_table = read_table(spark, layout.transactions).where(F.col("batch_id").isin(passing))
         loaded = {r["batch_id"]: r["count"] for r in in_table.groupBy("batch_id").count().collect()}
@@ -337,7 +346,9 @@ def publish_reports(
     counts = publish.publish_recommendations(rules, layout.reports, batches)
     evaluation = publish.evaluation_for(table, _status_with(status, batches), min_pair_count, min_confidence, batches)
     publish.publish_evaluation(evaluation, layout.reports)
-    publish.publish_historical_reports(table, layout.reports)
+    history = History(spark, layout.history)
+    history.update(table, {*batches, *(set(list_partitions(spark, layout.transactions)) - history.weeks())})
+    publish.publish_history(history.weekly_trend(), history.category_trend(), history.totals(), layout.reports)
     return counts
 
 
