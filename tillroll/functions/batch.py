@@ -24,7 +24,13 @@ def batch_id_from_path(path: Column) -> Column:
     Every '/'-separated part containing a week hint must have the full week
     shape, otherwise the path has no batch. All such parts must name the same
     week: the same year and the same week number, so 2025_w7 and 2025-W07
-    agree. Plain regular expressions keep this inside generated code.
+    agree. The pattern runs once for a path; its result is held by a lambda's
+    variable, since Spark would otherwise search anew at each use of it.
     """
-    year, week = (F.regexp_extract(path, _PATH, group) for group in (1, 2))
-    return F.when(year != "", F.concat(year, F.lit("-W"), F.lpad(week, 2, "0")))
+    # The path itself, if the pattern doesn't match; no path that matches begins with a line break.
+    found = F.regexp_replace(path, _PATH, "\n$1-W0$2")
+
+    def label(text: Column) -> Column:
+        return F.when(text != path, F.concat(F.substring(text, 2, 6), F.right(text, F.lit(2))))
+
+    return F.get(F.transform(F.array(found), label), F.lit(0))
