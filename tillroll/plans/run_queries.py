@@ -24,7 +24,7 @@ from tillroll.plans.weekly_job import JobStopped, Layout, ingest_weekly_batches
 from tillroll.schema import DEFAULT_MIN_CONFIDENCE, DEFAULT_MIN_PAIR_COUNT, SUCCESS
 from tillroll.session import output_root
 from tillroll.sinks.files import export_csv, export_csv_by_batch, read_csv
-from tillroll.sinks.warehouse import load_partitions as _load, read_table
+from tillroll.sinks.warehouse import read_table, switch_partitions
 from tillroll.sources.tables import read_folder_ledger, read_order_feed
 
 # Ledger
@@ -68,13 +68,13 @@ def _job_layout(spark: SparkSession, data_dir: str, name: str) -> Layout:
 def load_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every cleaned batch into the partitioned table twice and count each partition.
 
-    The second load must change nothing: each batch replaces its own folder.
+    The second load must change nothing: each batch replaces its own partition.
     """
     layout = Layout(output_root(spark, "load-partitions"))
     clean = clean_table(spark, data_dir)
     table = f"tillroll_loaded_{uuid.uuid4().hex[:12]}"
-    _load(spark, clean, table, layout.transactions)
-    _load(spark, clean, table, layout.transactions)
+    switch_partitions(spark, clean, table, layout.transactions)
+    switch_partitions(spark, clean, table, layout.transactions)
     return spark.table(table).groupBy("batch_id").agg(F.count(F.lit(1)).alias("record_count"))
 
 
@@ -177,14 +177,16 @@ def export_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.select("batch_id", "category", "quantity", "sales", "order_count", "transaction_count")
 
 
-def validate_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_warehouse(spark: SparkSession, data_dir: str, reports_dir: str | None = None) -> DataFrame:
     """The audit run over the loaded table: returns its one-row summary.
 
     Batch totals and the category and status distributions are published as
-    CSV files below the run's output folder.
+    CSV files in the folders batch_totals, category_distribution and
+    status_distribution below ``reports_dir``, or below the run's own output
+    folder.
     """
     tx = clean_transactions(spark, data_dir)
-    root = f"{output_root(spark, 'warehouse-audit')}/reports"
+    root = reports_dir or f"{output_root(spark, 'warehouse-audit')}/reports"
     export_csv(audit.batch_totals(tx), f"{root}/batch_totals", ["batch_id"], ["batch_sales"])
     export_csv(audit.category_distribution(tx), f"{root}/category_distribution", ["-category_revenue", "category"], ["category_revenue"])
     export_csv(audit.status_distribution(tx), f"{root}/status_distribution", ["-status_count", "order_status"])

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.schema import CLEAN_COLUMNS, CLEAN_SCHEMA
-from tillroll.sinks.files import write_batches
+from tillroll.sinks.files import list_partitions, write_batches
 
 
 def _ddl_columns() -> str:
@@ -38,6 +39,25 @@ def load_partitions(
     spark.catalog.refreshTable(table)
 
 
+def switch_partitions(spark: SparkSession, clean: DataFrame, table: str, location: str) -> list[str]:
+    """Load one partition per batch of ``clean`` so that readers see a batch's old rows or its new ones, never a mix.
+
+    The rows go to a folder of their own first; then the catalog is told, batch
+    by batch, that the partition lies there now. Readers of ``table`` that have
+    begun go on with the old files, which stay. Returns the batches switched.
+    """
+    ensure_table(spark, table, location)
+    version = f"{location.rstrip('/')}/_versions/{uuid.uuid4().hex[:12]}"
+    write_batches(clean.select(*CLEAN_COLUMNS), version)
+    batches = list_partitions(spark, version)
+    for batch in batches:
+        partition, folder = f"PARTITION (batch_id = '{batch}')", f"{version}/batch_id={batch}"
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partition} LOCATION '{folder}'")
+        spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(table)
+    return batches
+
+
 def read_table(spark: SparkSession, location: str, batch_id: str | None = None) -> DataFrame:
     """Rows of the table at ``location``, all batches or one; a filter on batch_id prunes folders."""
     df = spark.read.schema(CLEAN_SCHEMA).parquet(location).select(*CLEAN_COLUMNS)
