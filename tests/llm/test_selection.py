@@ -70,6 +70,23 @@ def test_shards_hold_every_row_once_and_grow_into_the_new_one(docs, rows, scratc
     assert sharding.write_shards(docs.limit(0), f"{scratch}/none", 4).count() == 0
 
 
+def test_the_order_of_a_shard_does_not_follow_the_input(docs, scratch):
+    orders = []
+    for parts in (1, 7):
+        written = sharding.write_shards(docs.repartition(parts), f"{scratch}/{parts}", 3, bucket_bytes=4_000)
+        orders.append(sorted((r["shard"], r["slot"], r["doc_id"] or -1, r["text"] or "") for r in sharding.with_slots(written).collect()))
+    assert orders[0] == orders[1]
+    ids = [doc_id for shard, _, doc_id, _ in orders[0] if shard == 0]
+    assert ids != sorted(ids)
+
+
+def test_a_row_repeated_without_end_fills_many_buckets(spark, scratch):
+    crowd = spark.range(3_000).select(F.lit(7).alias("doc_id"), F.lit("the same again").alias("text"))
+    written = sharding.write_shards(crowd, f"{scratch}/crowd", 2, bucket_bytes=1_000)
+    sizes = [r["count"] for r in written.groupBy("shard", "bucket").count().collect()]
+    assert sum(sizes) == 3_000 and len(sizes) >= 40 and max(sizes) < 130
+
+
 def reachable(values: list[int], distance: int) -> dict[int, int]:
     """Brute force: the smallest value that links lead to."""
     root = {v: v for v in values}

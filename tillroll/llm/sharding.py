@@ -15,8 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Text bytes of a bucket, about.
-BUCKET_BYTES = 16 << 20
+#: Text bytes of a bucket, about. A task shuffles one bucket in memory, so let it grow with the executors:
+#: 32 MB give 1,000 tasks for 32 GB, 512 MB give 200,000 for 100 TB.
+BUCKET_BYTES = 32 << 20
 _SEED = 1_000_003
 
 
@@ -34,24 +35,36 @@ def write_shards(docs: DataFrame, folder: str, shards: int, bucket_bytes: int =
     """Write all rows of docs into folder, one sub-folder per shard, shuffled; return them as read back.
 
     docs needs doc_id and text; all its columns are written, but for any named
-    shard, bucket or place: the shard, the bucket in it and the place in that. Rows with the same doc_id share
-    a shard, and only fully equal ones share a bucket for certain. An empty
-    table gives an empty folder.
+    shard, bucket or place: the shard, the bucket in it and the place in that.
+    Rows with the same doc_id share a shard. The order depends on the rows and
+    the seed alone, not on how the input is split; only rows whose id and text
+    repeat until they would overfill a bucket are dealt by their position in
+    the input. A task holds one bucket. An empty table gives an empty folder.
     """
     docs = docs.drop("shard", "bucket", "place")
-    total = docs.agg(F.sum(text_bytes(F.col("text")) + 1)).first()[0] or 0
-    buckets = max(1, -(-total // (shards * bucket_bytes)))
-    dealt = docs.select(
-        shard_of(F.col("doc_id"), shards, seed).alias("shard"),
-        F.pmod(F.xxhash64(F.lit(seed - 1), "doc_id", "text"), F.lit(buckets)).alias("bucket"),
-        F.struct(*docs.columns).alias("record"),
+    record = F.struct(*docs.columns).alias("record")
+    size = text_bytes(F.col("text")) + 1
+    same = F.xxhash64(F.lit(seed - 1), "doc_id", "text")
+    shard = shard_of(F.col("doc_id"), shards, seed).alias("shard")
+    # One row for each shard; a shard has as many buckets as its own bytes ask for.
+    sizes = {r["shard"]: r["bytes"] for r in docs.groupBy(shard).agg(F.sum(size).alias("bytes")).collect()}
+    buckets = [max(1, -(-sizes.get(n, 0) // bucket_bytes)) for n in range(shards)]
+    first = F.get(F.lit([sum(buckets[:n]) for n in range(shards)]), F.col("shard"))
+    # At most twice as many groups as buckets, since each holds more than half a bucket's bytes.
+    crowds = docs.groupBy(same.alias("same")).agg(F.sum(size).alias("bytes")).where(F.col("bytes") > bucket_bytes / 2).select("same", F.lit(True).alias("crowd"))
+    scatter = F.when(F.col("crowd"), F.xxhash64("same", "position")).otherwise(F.col("same"))
+    dealt = (
+        docs.select(shard, same.alias("same"), F.monotonically_increasing_id().alias("position"), record)
+        .join(F.broadcast(crowds), "same", "left")
+        .select("shard", (first + F.pmod(scatter, F.get(F.lit(buckets), F.col("shard")))).cast("int").alias("part"), "same", "record")
     )
     shuffled = (
-        dealt.repartition("shard", "bucket")
-        .groupBy("shard", "bucket")
-        .agg(F.collect_list("record").alias("records"))
-        .select("shard", "bucket", F.posexplode(F.shuffle("records", F.lit(seed))).alias("place", "record"))
-        .select("record.*", "bucket", "place", "shard")
+        dealt.repartitionById(sum(buckets), "part")
+        .sortWithinPartitions("same")
+        .groupBy("part")
+        .agg(F.min("shard").alias("shard"), F.collect_list("record").alias("records"))
+        .select("shard", "part", F.posexplode(F.shuffle("records", F.lit(seed))).alias("place", "record"))
+        .select("record.*", (F.col("part") - first).alias("bucket"), "place", "shard")
     )
     shuffled.write.partitionBy("shard").parquet(folder)
     return docs.sparkSession.read.schema(shuffled.schema).parquet(folder)
