@@ -51,7 +51,8 @@ def write_shards(docs: DataFrame, folder: str, shards: int, bucket_bytes: int =
     buckets = [max(1, -(-sizes.get(n, 0) // bucket_bytes)) for n in range(shards)]
     first = F.get(F.lit([sum(buckets[:n]) for n in range(shards)]), F.col("shard"))
     # At most twice as many groups as buckets, since each holds more than half a bucket's bytes.
-    crowds = docs.groupBy(same.alias("same")).agg(F.sum(size).alias("bytes")).where(F.col("bytes") > bucket_bytes / 2).select("same", F.lit(True).alias("crowd"))
+    groups = docs.groupBy(same.alias("same")).agg(F.sum(size).alias("bytes"), F.count(F.lit(1)).alias("rows"))
+    crowds = groups.where((F.col("rows") > 1) & (F.col("bytes") > bucket_bytes / 2)).select("same", F.lit(True).alias("crowd"))
     scatter = F.when(F.col("crowd"), F.xxhash64("same", "position")).otherwise(F.col("same"))
     dealt = (
         docs.select(shard, same.alias("same"), F.monotonically_increasing_id().alias("position"), record)
