@@ -43,16 +43,20 @@ def recommend_to_customers(tx: DataFrame, rules: DataFrame, k: int = 5, buckets:
 
     ``rules`` has the columns of ``baskets.qualified_rules``. A popular product
     is held by many customers, so its holders are split into buckets by a hash
-    of the customer and its rules repeated per bucket. Each customer's offers
-    are reduced to the best rule per product before the ranking.
+    of the customer and its rules repeated per bucket. Of a product's rules,
+    best first, a customer who holds n products meets only k + n: at most n of
+    those lead to held products, and the other k come before any later one.
+    The offers are reduced to the best rule per product before the ranking.
     """
     if int(k) != k or k < 1:
         raise ValueError("k must be an integer of at least 1")
     held = tx.select("batch_id", "customer_id", "product_id").distinct()
-    holders = held.withColumnRenamed("product_id", "product_a_id").withColumn(
+    counts = held.groupBy("batch_id", "customer_id").agg(F.count(F.lit(1)).alias("_held"))
+    holders = held.join(counts, ["batch_id", "customer_id"]).withColumnRenamed("product_id", "product_a_id").withColumn(
         "_bucket", F.pmod(F.xxhash64("customer_id"), F.lit(buckets)).cast("int")
     )
-    spread = rules.withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    strongest = Window.partitionBy("batch_id", "product_a_id").orderBy(-F.col("pair_count") / F.col("orders_a"), F.desc("pair_count"), "product_b_id")
+    spread = rules.withColumn("_place", F.row_number().over(strongest)).withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
     # The smallest struct is the best rule: highest confidence, then pair count, then smallest product.
     strength = F.struct(
         (-F.col("pair_count") / F.col("orders_a")).alias("by_confidence"),
@@ -62,6 +66,7 @@ def recommend_to_customers(tx: DataFrame, rules: DataFrame, k: int = 5, buckets:
     )
     offers = (
         holders.join(spread, ["batch_id", "product_a_id", "_bucket"])
+        .where(F.col("_place") <= F.col("_held") + k)
         .groupBy("batch_id", "customer_id", F.col("product_b_id").alias("product_id"))
         .agg(F.min(strength).alias("_best"))
         .join(held, ["batch_id", "customer_id", "product_id"], "left_anti")

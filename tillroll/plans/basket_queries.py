@@ -30,13 +30,19 @@ def pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.pair_counts(baskets.basket_items(clean_table(spark, data_dir)))
 
 
+def _written_items(spark: SparkSession, data_dir: str, with_names: bool = False) -> DataFrame:
+    """The basket items, written once: rules read them several times, each with other columns."""
+    checkpoint_root(spark)
+    return baskets.basket_items(clean_table(spark, data_dir), with_names).checkpoint()
+
+
 def association_rules(
     spark: SparkSession,
     data_dir: str,
     min_pair_count: int = DEFAULT_MIN_PAIR_COUNT,
     min_confidence: float = DEFAULT_MIN_CONFIDENCE,
 ) -> DataFrame:
-    rules = baskets.association_rules(clean_table(spark, data_dir), min_pair_count, min_confidence)
+    rules = baskets.association_rules(_written_items(spark, data_dir, with_names=True), min_pair_count, min_confidence)
     return rules.orderBy(*sort_columns(baskets.RULE_ORDER))
 
 
@@ -60,13 +66,12 @@ class HoldoutInputs:
     """The shared pieces of the holdout evaluation for one folder of tables."""
 
     def __init__(self, spark: SparkSession, data_dir: str, min_pair_count: int, min_confidence: float):
-        tx = clean_table(spark, data_dir)
-        self.items = baskets.basket_items(tx)
+        self.items = _written_items(spark, data_dir)
         self.orders_a = baskets.product_order_counts(self.items)
         self.pairs = baskets.pair_counts(self.items)
         self.rules = baskets.train_rules(self.pairs, self.orders_a, min_pair_count, min_confidence)
         status = batch_status(read_folder_ledger(spark, data_dir))
-        self.priors = holdout.prior_batch(tx.select("batch_id"), status)
+        self.priors = holdout.prior_batch(self.items.select("batch_id"), status)
 
 
 def prior_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +85,7 @@ def train_rules(
     min_pair_count: int = DEFAULT_MIN_PAIR_COUNT,
     min_confidence: float = DEFAULT_MIN_CONFIDENCE,
 ) -> DataFrame:
-    items = baskets.basket_items(clean_table(spark, data_dir))
+    items = _written_items(spark, data_dir)
     return baskets.train_rules(baskets.pair_counts(items), baskets.product_order_counts(items), min_pair_count, min_confidence)
 
 
