@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tests.llm.conftest import sentence
-from tillroll.llm.repeated_passages import shared_strings, suffix_order, without_repeats
+from tillroll.llm.repeated_passages import shared_strings, sorted_suffixes, suffix_order, without_repeats
 
 
 def plain_removal(rows: list[tuple], length: int = 50) -> list[tuple]:
@@ -71,3 +71,17 @@ def test_no_documents(spark):
     assert without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     with pytest.raises(ValueError):
         without_repeats(spark.createDataFrame([], "doc_id long, text string"), min_bytes=10)
+
+
+def test_common_prefixes_are_known_from_sorting():
+    """Only the bytes beyond those compared while sorting are left to extend by, whatever ends or repeats in the text."""
+    rng = random.Random(5)
+    for _ in range(200):
+        words = [bytes(rng.choice(b"\0a") for _ in range(rng.randrange(1, 30))) for _ in range(3)]
+        text = b"\xff".join(rng.choices(words, k=8)) + b"\xff"
+        for length, compared in ((7, 1), (20, 16), (33, 32)):
+            order, apart, shared = sorted_suffixes(np.frombuffer(text, np.uint8), length)
+            assert shared <= compared
+            assert apart.tolist()[1:] == [len(text) - max(a, b) < shared or text[a : a + shared] != text[b : b + shared] for a, b in zip(order, order[1:])]
+            order, new = shared_strings(np.frombuffer(text, np.uint8), length)
+            assert new.tolist()[1:] == [len(text) - max(a, b) < length or text[a : a + length] != text[b : b + length] for a, b in zip(order, order[1:])]

@@ -2,10 +2,11 @@
 
 A byte goes if a string of ``min_bytes`` bytes covers it that starts in a
 document with a smaller id too. Such strings are found on suffix arrays:
-starting from single characters, all intervals of suffixes that share a prefix
-are extended backwards by one character at a time through the Burrows-Wheeler
-transform, breadth first, so common prefixes come up by increasing length, and
-the search stops at min_bytes. The suffixes still together then share a string.
+starting from the prefixes compared while sorting, all intervals of suffixes that
+share a prefix are extended backwards by one character at a time through the
+Burrows-Wheeler transform, breadth first, so common prefixes come up by increasing
+length, and the search stops at min_bytes. The suffixes still together then share
+a string.
 
 No task needs a suffix array of everything. Every string holds an anchor: of
 the shorter strings in it, the one with the least hash. Equal strings have equal
@@ -133,28 +134,45 @@ class Chunk:
         return joined, number, np.unique(number, return_index=True)[1]
 
 
-def suffix_order(data: np.ndarray) -> np.ndarray:
-    """The starts of all suffixes, in their order: sorted by 8 bytes, then by twice as many as long as some are equal."""
+def sorted_suffixes(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """The starts of all suffixes, in their order: sorted by 8 bytes, then by twice as many as long as some are equal.
+
+    Also, for the most bytes up to length that were compared on the way, whether
+    each suffix shares fewer with the one before, and that number of bytes.
+    """
     n = len(data)
     keys = np.ndarray((n,), ">u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,)).astype(np.uint64)
     order = np.argsort(keys)
     rows, sorted_keys, rank = np.arange(n), keys[order], np.empty(n + 1, np.int64)
     rank[n] = -1
-    suffixes, length = order, 8
+    first = data[order]
+    apart, shared = np.concatenate([[True], first[1:] != first[:-1]]), 1
+    suffixes, compared = order, 8
     while True:
         new = np.concatenate([[True], sorted_keys[1:] != sorted_keys[:-1]])
+        if compared <= length:
+            apart[rows], shared = new, compared
         rank[suffixes] = np.maximum.accumulate(np.where(new, rows, 0))
         equal = ~new
         equal[:-1] |= equal[1:]
         rows = rows[equal]
         if not len(rows):
-            return order
+            break
         suffixes = order[rows]
-        keys = rank[suffixes] * (n + 1) + rank[np.minimum(suffixes + length, n)] + 1
+        keys = rank[suffixes] * (n + 1) + rank[np.minimum(suffixes + compared, n)] + 1
         by_key = np.argsort(keys)
         suffixes, sorted_keys = suffixes[by_key], keys[by_key]
         order[rows] = suffixes
-        length *= 2
+        compared *= 2
+    short = order > n - shared  # the text ends before so many bytes
+    apart |= short
+    apart[1:] |= short[:-1]
+    return order, apart, shared
+
+
+def suffix_order(data: np.ndarray) -> np.ndarray:
+    """The starts of all suffixes, in their order."""
+    return sorted_suffixes(data, 0)[0]
 
 
 def shared_strings(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -162,14 +180,13 @@ def shared_strings(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarra
 
     Suffixes are given by their starts; the first is the empty one.
     """
-    order = np.concatenate([[len(data)], suffix_order(data)])
+    order, apart, shared = sorted_suffixes(data, length)
+    order, new = np.concatenate([[len(data)], order]), np.concatenate([[True], apart])
     transform = np.where(order > 0, data[order - 1].astype(np.uint16) + 1, 0).astype(np.uint16)
     shorter = np.argsort(transform, kind="stable")  # for each suffix, the row of the one without its first character
-    first = transform[shorter]
-    new = np.concatenate([[True], first[1:] != first[:-1]])
     together = np.flatnonzero(~new)  # suffixes that share as many characters as were looked at with the one before
     here, before = shorter[together], shorter[together - 1]
-    for _ in range(length - 1):
+    for _ in range(length - shared):
         interval = np.cumsum(new, dtype=np.int32)
         still = interval[here] == interval[before]
         new[together[~still]] = True
@@ -264,10 +281,12 @@ def without_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, chunk_bytes: in
             ends = pieces.start + pieces.strings + min_bytes - 1
             ids = chunk.ids[pieces.document]
             order = np.argsort(array, kind="stable")
-            for those in np.split(order, np.flatnonzero(np.diff(array[order])) + 1) if len(order) else []:
-                at = first[those]
-                texts = _END.join([chunk.text[a:b] for a, b in zip(pieces.start[at].tolist(), ends[at].tolist())])
-                rows.append((int(array[those[0]]), key[0].as_py(), texts, ids[at].tobytes()))
+            at, array = first[order], array[order]
+            texts = [chunk.text[a:b] for a, b in zip(pieces.start[at].tolist(), ends[at].tolist())]
+            ids = ids[at]
+            begins = np.flatnonzero(np.diff(array, prepend=-1))
+            for part, a, b in zip(array[begins].tolist(), begins.tolist(), [*begins[1:].tolist(), len(array)]):
+                rows.append((part, key[0].as_py(), _END.join(texts[a:b]), ids[a:b].tobytes()))
         kinds = {"part": pa.int64(), "chunk": pa.int64(), "texts": pa.binary(), "ids": pa.binary()}
         return pa.table({name: pa.array([r[k] for r in rows], kind) for k, (name, kind) in enumerate(kinds.items())})
 
@@ -275,11 +294,10 @@ def without_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, chunk_bytes: in
         texts = [t.split(_END) for t in table["texts"].to_pylist()]
         ids = np.frombuffer(b"".join(table["ids"].to_pylist()), np.int64)
         found = np.stack(earlier_strings([t for row in texts for t in row], ids, min_bytes), 1).astype(np.int32)
-        ends = np.cumsum([len(row) for row in texts])
-        answers = []
-        for row, end in zip(texts, ends):
-            its = found[np.searchsorted(found[:, 0], end - len(row)) : np.searchsorted(found[:, 0], end)]
-            answers.append((its - np.array([end - len(row), 0, 0], np.int32)).tobytes())
+        begins = np.cumsum([0, *map(len, texts)])
+        cuts = np.searchsorted(np.ascontiguousarray(found[:, 0]), begins)
+        found[:, 0] -= np.repeat(begins[:-1], np.diff(cuts)).astype(np.int32)  # numbered within each chunk's texts
+        answers = [found[a:b].tobytes() for a, b in zip(cuts.tolist(), cuts[1:].tolist())]
         return pa.table({"chunk": table["chunk"], "part": table["part"], "flags": pa.nulls(len(answers), pa.binary()), "strings": pa.array(answers, pa.binary())})
 
     def remove(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
@@ -289,18 +307,18 @@ def without_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, chunk_bytes: in
             _, pieces, number, first, array = shared(table, answers)
             ids = chunk.ids[pieces.document]
             again = ids > ids[first][number]  # an earlier document of the chunk has the whole piece
-            starts, ends = [pieces.start[again]], [(pieces.start + pieces.strings)[again]]
             told = answers.filter(answers["strings"].is_valid())
-            by_text, begin = np.argsort(number, kind="stable"), np.searchsorted(np.sort(number), np.arange(len(first) + 1))
+            strings = told["strings"].to_pylist()
+            text, low, high = np.frombuffer(b"".join(strings), np.int32).reshape(-1, 3).T.astype(np.int64)
             by_array = np.argsort(array, kind="stable")
-            for part, strings in zip(told["part"].to_pylist(), told["strings"].to_pylist()):
-                text, low, high = np.frombuffer(strings, np.int32).reshape(-1, 3).T.astype(np.int64)
-                text = by_array[np.searchsorted(array[by_array], part) + text]
-                times = begin[text + 1] - begin[text]
-                at = pieces.start[by_text[np.repeat(begin[text], times) + _spread(times)]]
-                starts.append(at + np.repeat(low, times))
-                ends.append(at + np.repeat(high, times))
-            change += np.bincount(np.concatenate(starts), minlength=len(change)) - np.bincount(np.concatenate(ends) + min_bytes - 1, minlength=len(change))
+            before = np.searchsorted(array[by_array], told["part"].to_numpy())  # texts of the chunk in earlier suffix arrays
+            text = by_array[np.repeat(before, [len(s) // 12 for s in strings]) + text]
+            by_text, begin = np.argsort(number, kind="stable"), np.searchsorted(np.sort(number), np.arange(len(first) + 1))
+            times = begin[text + 1] - begin[text]
+            at = pieces.start[by_text[np.repeat(begin[text], times) + _spread(times)]]
+            starts = np.concatenate([pieces.start[again], at + np.repeat(low, times)])
+            ends = np.concatenate([(pieces.start + pieces.strings)[again], at + np.repeat(high, times)])
+            change += np.bincount(starts, minlength=len(change)) - np.bincount(ends + min_bytes - 1, minlength=len(change))
         goes = np.cumsum(change[:-1]) > 0
         opens, closes = _stretches(goes, np.zeros(len(goes), bool))
         document = np.searchsorted(chunk.starts, opens, "right") - 1
