@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from tests.feeds import feed_from_rows
+from tests.feeds import example_feed, feed_from_rows
+from tillroll.operators import cleaning
 from tillroll.operators.accounting import record_accounting
 from tillroll.plans.cleaned import CleanedFeed
+from tillroll.sinks.files import write_batches
 
 # Made-up ids and values; a few are dirty on purpose.
 PATHS = ["/in/2026-W01/a.csv", "/in/2026-W01/b_late.csv", "/in/2026_w2/a.csv", "/in/none/a.csv"]
@@ -105,3 +110,14 @@ def test_source_order_counts_each_batch_from_one(spark):
     for items in by_batch.values():
         ordered = sorted(items)
         assert [o for _, o in ordered] == list(range(1, len(items) + 1))
+
+
+def test_weeks_are_written_after_moving_each_record_once(spark, scratch):
+    """A week larger than a part is dealt over several tasks, and still has one winner for each transaction."""
+    feed = CleanedFeed(example_feed(spark))
+    sizes = feed.records.groupBy("batch_id").agg(F.count(F.lit(1)).alias("records"))
+    for rows_per_part in (2, 1_000):
+        best = cleaning.best_records_by_week(feed.classified, sizes, rows_per_part)
+        assert sorted(map(repr, cleaning.cast_clean_records(best).collect())) == sorted(map(repr, feed.clean.collect()))
+    write_batches(feed.clean_by_week, scratch, gathered=True)
+    assert {len([f for f in os.listdir(f"{scratch}/{week}") if f.startswith("part-")]) for week in os.listdir(scratch) if week.startswith("batch_id")} == {1}
