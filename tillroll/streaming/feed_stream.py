@@ -6,9 +6,9 @@ alone:
 
 - *records* stages the new records, normalised, with their validity and the
   rules each broke, in a folder named for the micro-batch;
-- *winners* keeps the best record of each week and transaction in Spark's
-  state store. New records are merged with it, and only the transactions they
-  belong to are written to a log.
+- *winners* keeps which record of each week and transaction is best in Spark's
+  state store, by its file and line. New records are merged with it, and only
+  the transactions they belong to are written to a log.
 
 ``publish_weeks`` then brings the outputs of the weeks with new records up to
 date: the clean table, both quarantines, the row accounting and the weekly
@@ -96,12 +96,33 @@ def _stage_rows(records: DataFrame) -> DataFrame:
 
 
 def best_so_far(valid: DataFrame) -> DataFrame:
-    """The best record of each week and transaction, as one value that later records can be compared with."""
-    record = F.struct((-F.col("quality_score")).alias("rank"), "file_path", "line_no", *[c for c in TEXT_FIELDS if c != "transaction_id"])
+    """The best record of each week and transaction, as one value that later records can be compared with.
+
+    It names the record and has none of its fields, which are staged already.
+    """
+    record = F.struct((-F.col("quality_score")).alias("rank"), *cleaning.RECORD_ID)
     return valid.groupBy(*cleaning.DEDUP_KEY).agg(F.min(record).alias("best"))
 
 
-def _write_log(df: DataFrame, log: str, epoch: int) -> None:
+def _write_log(df: DataFrame, log: str, epoch: int, gather: bool) -> None:
+    """Write a micro-batch by week; ``gather`` brings the rows of a week together, else each task writes a file for each of its weeks.
+
+    Gathering needs adaptive execution, which a stream's session has off for
+    its state. The state is settled by then, and it is off again afterwards.
+    """
+    if not gather:
+        _save_log(df, log, epoch)
+        return
+    conf = df.sparkSession.conf
+    adaptive = conf.get("spark.sql.adaptive.enabled")
+    conf.set("spark.sql.adaptive.enabled", "true")
+    try:
+        _save_log(df.hint("rebalance", "batch_id"), log, epoch)
+    finally:
+        conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
+def _save_log(df: DataFrame, log: str, epoch: int) -> None:
     df.write.mode("overwrite").partitionBy("batch_id").parquet(f"{log}/epoch={epoch}")
 
 
@@ -128,10 +149,12 @@ def publish_weeks(spark: SparkSession, layout: StreamLayout) -> list[str]:
         if list_partitions(spark, layout.winners, "epoch"):  # else that query has not begun yet
             log = spark.read.schema(log.schema).parquet(layout.winners).where(F.col("batch_id").isin(weeks))
         best = log.groupBy(*cleaning.DEDUP_KEY).agg(F.min("best").alias("best")).select(*cleaning.DEDUP_KEY, "best.*")
-        clean = cleaning.cast_clean_records(best)
+        won = rows.where("is_valid").join(best.select(*cleaning.RECORD_ID), cleaning.RECORD_ID, "left_semi")
+        sizes = staged.groupBy("batch_id").agg(F.count(F.lit(1)).alias("records"))
+        clean = cleaning.cast_clean_records(cleaning.best_records_by_week(won, sizes))
         invalid = rows.where(~F.col("is_valid")).select("file_path", "line_no", "batch_id", *TEXT_FIELDS, "reject_reasons")
         duplicates = cleaning.losing_records(rows.where("is_valid"), best).select("file_path", "line_no", "batch_id", *TEXT_FIELDS)
-        write_batches(clean.select(*CLEAN_COLUMNS), layout.transactions)
+        write_batches(clean.select(*CLEAN_COLUMNS), layout.transactions, gathered=True)
         write_batches(invalid, layout.invalid)
         write_batches(duplicates, layout.duplicates)
         raw = staged.groupBy("batch_id").agg(F.count_if(~F.col("is_header")).alias("raw_records"))
@@ -170,7 +193,7 @@ def run_feed_stream(
     queries = []
     for name, df, log, mode in (("records", records, layout.stage, "append"), ("winners", best_so_far(records.where("is_valid")), layout.winners, "update")):
         writer = df.writeStream.queryName(f"feed {name}").outputMode(mode).option("checkpointLocation", f"{layout.checkpoint}/{name}")
-        writer = writer.foreachBatch(lambda rows, epoch, log=log: _write_log(rows, log, epoch))
+        writer = writer.foreachBatch(lambda rows, epoch, log=log: _write_log(rows, log, epoch, gather=log == layout.winners))
         queries.append((writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start())
     if available_now:
         for query in queries:
