@@ -121,3 +121,24 @@ def test_weeks_are_written_after_moving_each_record_once(spark, scratch):
         assert sorted(map(repr, cleaning.cast_clean_records(best).collect())) == sorted(map(repr, feed.clean.collect()))
     write_batches(feed.clean_by_week, scratch, gathered=True)
     assert {len([f for f in os.listdir(f"{scratch}/{week}") if f.startswith("part-")]) for week in os.listdir(scratch) if week.startswith("batch_id")} == {1}
+
+
+def test_each_task_gets_an_even_part_of_the_weeks(spark):
+    """Many small weeks share tasks, a large one is spread, and no task gets much more than a part."""
+    week = F.when(F.col("id") < 4_000, F.format_string("2025-W%02d", F.col("id") % 40 + 1)).otherwise("2026-W01")
+    rows = spark.range(8_000).select(week.alias("batch_id"), F.concat(F.lit("T"), "id").alias("transaction_id"), F.lit("f").alias("file_path"), F.col("id").alias("line_no"))
+    classified = rows.withColumns({"is_valid": F.lit(True), "quality_score": F.lit(0)})
+    sizes = rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("records"))
+    best = cleaning.best_records_by_week(classified, sizes, rows_per_part=1_000)
+    tasks = [r["count"] for r in best.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 8_000 and max(tasks) < 1_300
+
+
+def test_fates_are_settled_after_moving_each_record_once(spark):
+    feed = CleanedFeed(example_feed(spark), spread=False)
+    fated = cleaning.fates_by_week(feed.classified, feed.sizes, rows_per_part=3)
+    columns = ["file_path", "line_no", "fate"]
+    assert sorted(fated.select(columns).collect()) == sorted(feed.fated.select(columns).collect())
+    plan = fated._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("+- Exchange") == 1 and "SortMergeJoin" not in plan
+    assert sorted(map(repr, feed.duplicates_by_week.collect())) == sorted(map(repr, feed.duplicates.collect()))
