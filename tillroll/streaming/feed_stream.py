@@ -22,8 +22,11 @@ nor repeats a record, and what a stop interrupted is written again.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,6 +107,24 @@ def best_so_far(valid: DataFrame) -> DataFrame:
     return valid.groupBy(*cleaning.DEDUP_KEY).agg(F.min(record).alias("best"))
 
 
+#: Keeps the state on the executors' disks, so that it may outgrow their memory.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+#: Compressed input of one task, which it sorts by week before it writes.
+READ_SIZE = "32m"
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Another value of a session setting for a while."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _write_log(df: DataFrame, log: str, epoch: int, gather: bool) -> None:
     """Write a micro-batch by week; ``gather`` brings the rows of a week together, else each task writes a file for each of its weeks.
 
@@ -113,13 +134,8 @@ def _write_log(df: DataFrame, log: str, epoch: int, gather: bool) -> None:
     if not gather:
         _save_log(df, log, epoch)
         return
-    conf = df.sparkSession.conf
-    adaptive = conf.get("spark.sql.adaptive.enabled")
-    conf.set("spark.sql.adaptive.enabled", "true")
-    try:
+    with _setting(df.sparkSession, "spark.sql.adaptive.enabled", "true"):
         _save_log(df.hint("rebalance", "batch_id"), log, epoch)
-    finally:
-        conf.set("spark.sql.adaptive.enabled", adaptive)
 
 
 def _save_log(df: DataFrame, log: str, epoch: int) -> None:
@@ -148,15 +164,16 @@ def publish_weeks(spark: SparkSession, layout: StreamLayout) -> list[str]:
         log = best_so_far(rows.where("is_valid"))
         if list_partitions(spark, layout.winners, "epoch"):  # else that query has not begun yet
             log = spark.read.schema(log.schema).parquet(layout.winners).where(F.col("batch_id").isin(weeks))
-        best = log.groupBy(*cleaning.DEDUP_KEY).agg(F.min("best").alias("best")).select(*cleaning.DEDUP_KEY, "best.*")
-        won = rows.where("is_valid").join(best.select(*cleaning.RECORD_ID), cleaning.RECORD_ID, "left_semi")
         sizes = staged.groupBy("batch_id").agg(F.count(F.lit(1)).alias("records"))
-        clean = cleaning.cast_clean_records(cleaning.best_records_by_week(won, sizes))
-        invalid = rows.where(~F.col("is_valid")).select("file_path", "line_no", "batch_id", *TEXT_FIELDS, "reject_reasons")
-        duplicates = cleaning.losing_records(rows.where("is_valid"), best).select("file_path", "line_no", "batch_id", *TEXT_FIELDS)
-        write_batches(clean.select(*CLEAN_COLUMNS), layout.transactions, gathered=True)
-        write_batches(invalid, layout.invalid)
-        write_batches(duplicates, layout.duplicates)
+        # All three outputs are written from here, where the rows of a week lie together.
+        fated = cleaning.fates_by_winners(rows, log, sizes).persist(StorageLevel.DISK_ONLY)
+        rejected = ["file_path", "line_no", "batch_id", *TEXT_FIELDS]
+        clean = cleaning.cast_clean_records(fated.where("fate = 'clean'")).select(*CLEAN_COLUMNS)
+        invalid = fated.where("fate = 'invalid'").select(*rejected, "reject_reasons")
+        duplicates = fated.where("fate = 'duplicate'").select(*rejected)
+        for df, path in ((clean, layout.transactions), (invalid, layout.invalid), (duplicates, layout.duplicates)):
+            write_batches(df, path, gathered=True)
+        fated.unpersist()
         raw = staged.groupBy("batch_id").agg(F.count_if(~F.col("is_header")).alias("raw_records"))
         loaded = read_table(spark, layout.transactions).where(F.col("batch_id").isin(weeks))
         counted = [spark.read.schema(df.schema).parquet(path).where(F.col("batch_id").isin(weeks)) for df, path in ((invalid, layout.invalid), (duplicates, layout.duplicates))]
@@ -194,7 +211,8 @@ def run_feed_stream(
     for name, df, log, mode in (("records", records, layout.stage, "append"), ("winners", best_so_far(records.where("is_valid")), layout.winners, "update")):
         writer = df.writeStream.queryName(f"feed {name}").outputMode(mode).option("checkpointLocation", f"{layout.checkpoint}/{name}")
         writer = writer.foreachBatch(lambda rows, epoch, log=log: _write_log(rows, log, epoch, gather=log == layout.winners))
-        queries.append((writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start())
+        with _setting(spark, "spark.sql.streaming.stateStore.providerClass", STATE_STORE), _setting(spark, "spark.sql.files.maxPartitionBytes", READ_SIZE):
+            queries.append((writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start())
     if available_now:
         for query in queries:
             query.awaitTermination()
