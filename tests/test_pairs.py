@@ -73,3 +73,12 @@ def test_holdout_instances_split_popular_products(spark):
         assert got.count() == 100
         assert got.where("is_hit").count() == 10
         assert got.select("product_b_id", "order_id").distinct().count() == 100
+
+
+def test_items_move_once_to_list_the_pairs_of_ordinary_orders(spark):
+    """Only orders larger than a block are shuffled again for their pairs."""
+    tx = spark.createDataFrame([("W1", "O1", "P1", "Pen"), ("W1", "O1", "P2", "Ink")], "batch_id string, order_id string, product_id string, product_name string")
+    pairs = baskets.co_occurrences(baskets.basket_items(tx, with_names=True), ["product_id", "product_name"])
+    assert [tuple(r) for r in pairs.collect()] == [("W1", "O1", "P1", "Pen", "P2", "Ink")]
+    final = pairs._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("Exchange hashpartitioning(batch_id") == 1 and "Join" not in final
