@@ -7,7 +7,7 @@ import os
 import pytest
 
 from tillroll.operators import reports
-from tillroll.plans import feed_queries
+from tillroll.plans import feed_queries, publish
 from tillroll.sinks.files import write_batches
 from tillroll.sinks.warehouse import read_table
 
@@ -41,3 +41,10 @@ def test_one_batch_scan_prunes_partitions(spark, folder, scratch):
 def test_no_unpartitioned_window_over_transactions(spark, folder):
     text = plan(feed_queries.clean_table(spark, folder))
     assert "SinglePartition" not in text
+
+
+def test_an_evaluation_is_worked_out_once(spark, folder):
+    tx = feed_queries.clean_table(spark, folder).where("batch_id < '2025-W04'")
+    status = spark.createDataFrame([(f"2025-W0{n}", "SUCCESS") for n in (1, 2, 3)], "batch_id string, status string")
+    report = publish.evaluation_for(tx, status, 2, 0.1, ["2025-W02", "2025-W03"])
+    assert report.count() == 2 and not report.inputFiles()
