@@ -43,6 +43,10 @@ def test_no_unpartitioned_window_over_transactions(spark, folder):
     assert "SinglePartition" not in text
 
 
+def test_filters_on_the_week_do_not_search_the_path_again(spark, folder):
+    assert plan(feed_queries.clean_table(spark, folder)).count("regexp_replace(file_path") == 1
+
+
 def test_an_evaluation_is_worked_out_once(spark, folder):
     tx = feed_queries.clean_table(spark, folder).where("batch_id < '2025-W04'")
     status = spark.createDataFrame([(f"2025-W0{n}", "SUCCESS") for n in (1, 2, 3)], "batch_id string, status string")
