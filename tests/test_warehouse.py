@@ -7,10 +7,12 @@ import uuid
 from pyspark.sql import functions as F
 
 from tests.feeds import example_feed
+from tillroll import session
 from tillroll.operators import audit, trends
 from tillroll.operators.accounting import reconcile_partitions
 from tillroll.plans.cleaned import CleanedFeed
 from tillroll.plans.run_queries import validate_warehouse
+from tillroll.sinks.files import write_batches
 from tillroll.sinks.warehouse import switch_partitions
 
 
@@ -66,3 +68,15 @@ def test_validation_reports_are_where_the_caller_wants_them(spark, scratch, data
     for name, column in (("category_distribution", "category_records"), ("status_distribution", "status_count")):
         counted = spark.read.option("header", "true").option("multiLine", "true").option("escape", '"').csv(f"{scratch}/{name}")
         assert counted.agg(F.sum(F.col(column).cast("long"))).first()[0] == total["total_records"]
+
+
+def test_whole_records_are_read_in_small_pieces(spark, scratch, monkeypatch):
+    """Each of many small files gets a task of its own, and so an output file, where tasks would read several."""
+    files = 4 * spark.sparkContext.defaultParallelism
+    spark.range(files).selectExpr("id", "'2026-W01' as batch_id").repartition(files, "id").write.option("maxRecordsPerFile", 1).parquet(f"{scratch}/in")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    monkeypatch.setattr(session, "READ_SIZE", "1k")
+    write_batches(spark.read.parquet(f"{scratch}/in"), f"{scratch}/out", gathered=True)
+    written = spark.read.parquet(f"{scratch}/out")
+    assert len(written.inputFiles()) == written.count() == files
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before

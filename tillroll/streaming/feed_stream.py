@@ -22,8 +22,6 @@ nor repeats a record, and what a stop interrupted is written again.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -33,7 +31,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import cleaning, trends
 from tillroll.operators.accounting import record_accounting
 from tillroll.schema import CLEAN_COLUMNS, RAW_SCHEMA, TEXT_FIELDS
-from tillroll.session import output_root
+from tillroll.session import output_root, setting, small_reads
 from tillroll.sinks.files import is_directory, list_partitions, write_batches
 from tillroll.sinks.warehouse import read_table
 from tillroll.sources.tables import table_path
@@ -110,20 +108,6 @@ def best_so_far(valid: DataFrame) -> DataFrame:
 #: Keeps the state on the executors' disks, so that it may outgrow their memory.
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-#: Compressed input of one task, which it sorts by week before it writes.
-READ_SIZE = "32m"
-
-
-@contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Another value of a session setting for a while."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
 
 def _write_log(df: DataFrame, log: str, epoch: int, gather: bool) -> None:
     """Write a micro-batch by week; ``gather`` brings the rows of a week together, else each task writes a file for each of its weeks.
@@ -134,7 +118,7 @@ def _write_log(df: DataFrame, log: str, epoch: int, gather: bool) -> None:
     if not gather:
         _save_log(df, log, epoch)
         return
-    with _setting(df.sparkSession, "spark.sql.adaptive.enabled", "true"):
+    with setting(df.sparkSession, "spark.sql.adaptive.enabled", "true"):
         _save_log(df.hint("rebalance", "batch_id"), log, epoch)
 
 
@@ -211,7 +195,7 @@ def run_feed_stream(
     for name, df, log, mode in (("records", records, layout.stage, "append"), ("winners", best_so_far(records.where("is_valid")), layout.winners, "update")):
         writer = df.writeStream.queryName(f"feed {name}").outputMode(mode).option("checkpointLocation", f"{layout.checkpoint}/{name}")
         writer = writer.foreachBatch(lambda rows, epoch, log=log: _write_log(rows, log, epoch, gather=log == layout.winners))
-        with _setting(spark, "spark.sql.streaming.stateStore.providerClass", STATE_STORE), _setting(spark, "spark.sql.files.maxPartitionBytes", READ_SIZE):
+        with setting(spark, "spark.sql.streaming.stateStore.providerClass", STATE_STORE), small_reads(spark):
             queries.append((writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start())
     if available_now:
         for query in queries:
