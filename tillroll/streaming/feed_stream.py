@@ -192,14 +192,17 @@ def run_feed_stream(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     records = _stage_rows(reader.parquet(source))
     queries = []
-    for name, df, log, mode in (("records", records, layout.stage, "append"), ("winners", best_so_far(records.where("is_valid")), layout.winners, "update")):
-        writer = df.writeStream.queryName(f"feed {name}").outputMode(mode).option("checkpointLocation", f"{layout.checkpoint}/{name}")
-        writer = writer.foreachBatch(lambda rows, epoch, log=log: _write_log(rows, log, epoch, gather=log == layout.winners))
-        with setting(spark, "spark.sql.streaming.stateStore.providerClass", STATE_STORE), small_reads(spark):
-            queries.append((writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start())
+    # Files are cut into pieces by the settings of this session while a query runs, not by those it keeps from its start.
+    with small_reads(spark):
+        for name, df, log, mode in (("records", records, layout.stage, "append"), ("winners", best_so_far(records.where("is_valid")), layout.winners, "update")):
+            writer = df.writeStream.queryName(f"feed {name}").outputMode(mode).option("checkpointLocation", f"{layout.checkpoint}/{name}")
+            writer = writer.foreachBatch(lambda rows, epoch, log=log: _write_log(rows, log, epoch, gather=log == layout.winners))
+            with setting(spark, "spark.sql.streaming.stateStore.providerClass", STATE_STORE):
+                queries.append((writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start())
+        if available_now:
+            for query in queries:
+                query.awaitTermination()
     if available_now:
-        for query in queries:
-            query.awaitTermination()
         publish_weeks(spark, layout)
     return queries
 
